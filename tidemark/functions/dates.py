@@ -27,6 +27,14 @@ def date_key(d: Column) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
+#: Calendar attribute names, in delivered order.
+CALENDAR_COLUMNS = [
+    "Date", "DateKey", "Year", "YearQuarter", "YearQuarterNumber", "Quarter", "YearMonth", "YearMonthShort",
+    "YearMonthNumber", "Month", "MonthShort", "MonthNumber", "DayofWeek", "DayofWeekShort", "DayofWeekNumber",
+    "WorkingDay", "WorkingDayNumber",
+]
+
+
 def calendar_columns(d: Column) -> dict[str, Column]:
     """The seventeen calendar attributes of date ``d``, by their delivered column names.
 
