@@ -39,18 +39,23 @@ class ContractError(ValueError):
     """A delivered table lacks a declared column or holds it with another type."""
 
 
-def conform(df: DataFrame, entity: Entity, keep: Sequence[str] = (DELIVERED_AT,)) -> DataFrame:
+def conform(
+    df: DataFrame, entity: Entity, keep: Sequence[str] = (DELIVERED_AT,), strict: bool = False
+) -> DataFrame:
     """Select the entity's declared columns in declared order, plus ``keep``.
 
     A declared column that is absent is added as a typed NULL, so a column that
-    appears in later deliveries reads NULL in earlier ones. A column present with
-    another type fails. Extra columns are dropped here; they are carried only
-    when declared.
+    appears in later deliveries reads NULL in stored rows written before it; with
+    ``strict`` (a new delivery) an absent column fails. A column present with
+    another type always fails. Extra columns are dropped here; they are carried
+    only once declared.
     """
     found = {f.name: f.dataType for f in df.schema.fields}
     cols: list[Column] = []
     for field in entity.schema.fields:
         if field.name not in found:
+            if strict:
+                raise ContractError(f"{entity.table}.{field.name}: declared but missing")
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
         elif found[field.name] != field.dataType:
             raise ContractError(

@@ -36,6 +36,7 @@ from tidemark.operators.capture import (
     INGESTED_AT,
     REASON,
     accepted,
+    conform,
     log_candidates,
     rejected,
     unseen,
@@ -85,10 +86,26 @@ def land(store, entity: Entity, batch: DataFrame) -> int:
     return int(obs.get["rows"])
 
 
+def stored_log(store, entity: Entity) -> DataFrame | None:
+    """The log as stored, conformed to the entity's current columns.
+
+    When columns were declared after some rows were logged, those rows read the
+    new columns as NULL and their fingerprints are recomputed over the current
+    column list, so an unchanged row is never logged again (the stored files
+    are not rewritten).
+    """
+    log = store.read_append("log", entity.table)
+    if log is None:
+        return None
+    evolved = any(c not in log.columns for c in entity.columns)
+    log = conform(log, entity, keep=[HASH, INGESTED_AT])
+    return with_fingerprint(log, entity) if evolved else log
+
+
 def append_to_log(store, entity: Entity, batch: DataFrame) -> None:
     """Append the batch's unseen accepted rows to the log."""
     cand = log_candidates(with_fingerprint(accepted(batch, entity), entity), entity)
-    new = unseen(cand, store.read_append("log", entity.table), entity)
+    new = unseen(cand, stored_log(store, entity), entity)
     if entity.partition:
         name, source = entity.partition
         new = new.withColumn(name, F.year(F.col(source)))
@@ -96,7 +113,7 @@ def append_to_log(store, entity: Entity, batch: DataFrame) -> None:
 
 
 def read_log(store, entity: Entity) -> DataFrame:
-    log = store.read_append("log", entity.table)
+    log = stored_log(store, entity)
     if log is None:
         raise RuntimeError(f"no log for {entity.table}")
     return log.select(*entity.columns, HASH, INGESTED_AT)
@@ -135,7 +152,8 @@ def update_silver(store, entity: Entity, since, staging_root: str) -> None:
             kept = old.join(affected_clean, clean_key, "left_anti").join(
                 touched_df, F.col(part).eqNullSafe(F.col("_touched_part")), "left_semi"
             )
-            content = kept.unionByName(fresh.select(*kept.columns))
+            # Columns declared since the old rows were written read NULL there.
+            content = kept.unionByName(fresh, allowMissingColumns=True).select(*fresh.columns)
         # The distinct partition values a load touches: at most one per partition.
         touched = [r[0] for r in touched_rows.distinct().collect()]
         store.replace_partitions(content, "silver", entity.table, part, touched, staging_root)
@@ -144,7 +162,8 @@ def update_silver(store, entity: Entity, since, staging_root: str) -> None:
     if old is None:
         nxt = fresh
     else:
-        nxt = old.join(affected_clean, clean_key, "left_anti").unionByName(fresh.select(*old.columns))
+        kept = old.join(affected_clean, clean_key, "left_anti")
+        nxt = kept.unionByName(fresh, allowMissingColumns=True).select(*fresh.columns)
     store.replace(nxt, "silver", entity.table)
 
 

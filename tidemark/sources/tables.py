@@ -74,7 +74,10 @@ class LayerStore:
 
     def read_append(self, layer: str, table: str) -> DataFrame | None:
         path = self.path(layer, table)
-        return self.spark.read.parquet(path) if self._has_files(path) or self._children(path) else None
+        if not (self._has_files(path) or self._children(path)):
+            return None
+        # Appended files may carry columns declared later; merge their schemas.
+        return self.spark.read.option("mergeSchema", "true").parquet(path)
 
     # -- replaced tables -------------------------------------------------------
     def _generations(self, layer: str, table: str) -> list[int]:
