@@ -59,6 +59,30 @@ def validity_gaps(history: DataFrame, key: Sequence[str]) -> DataFrame:
     return nxt.where(F.col("next_valid_from").isNotNull() & (F.col("next_valid_from") != F.col(VALID_TO)))
 
 
+def history_violations(history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Flag every history row breaking an invariant, in one window pass over the key.
+
+    Adds ``_multi_current`` (its key has more than one current row), ``_gap``
+    (its end differs from the next start) and ``_overlap`` (it starts before an
+    earlier-starting row of the key ends, or shares its start with another).
+    Cheaper than listing overlap pairs; use it to decide pass or fail.
+    """
+    by_key = Window.partitionBy(*key)
+    ordered = by_key.orderBy(VALID_FROM, VALID_TO)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    nxt = F.lead(VALID_FROM).over(ordered)
+    prev_from = F.lag(VALID_FROM).over(ordered)
+    return history.select(
+        "*",
+        (F.count_if(F.col(IS_CURRENT)).over(by_key) > 1).alias("_multi_current"),
+        F.coalesce(nxt != F.col(VALID_TO), F.lit(False)).alias("_gap"),
+        (
+            F.coalesce(F.max(VALID_TO).over(before) > F.col(VALID_FROM), F.lit(False))
+            | F.coalesce(prev_from == F.col(VALID_FROM), F.lit(False))
+        ).alias("_overlap"),
+    )
+
+
 def validity_overlaps(history: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every ordered pair (a, b) of one key with ``a.from < b.from`` and ``a.to > b.from``.
 

@@ -43,7 +43,7 @@ from tidemark.operators.capture import (
     with_fingerprint,
 )
 from tidemark.operators.history import IS_CURRENT, LOADED_AT, UPDATED_AT, VALID_FROM, VALIDITY, current_state, versions
-from tidemark.operators.quality import multiple_current, validity_gaps, validity_overlaps
+from tidemark.operators.quality import history_violations
 
 
 class RejectedRowsError(RuntimeError):
@@ -81,9 +81,24 @@ def _partition_cols(entity: Entity) -> list[str]:
 
 def land(store, entity: Entity, batch: DataFrame) -> int:
     """Replace the landing table with ``batch``; return the landed row count."""
+    return land_observed(store, entity, batch)["rows"]
+
+
+def land_observed(store, entity: Entity, batch: DataFrame) -> dict:
+    """Replace the landing table and observe, during that same write, the row count,
+    the earliest delivery and the number of refused rows."""
+    from tidemark.operators.capture import reject_reason
+
     obs = Observation(f"landed_{entity.table}")
-    store.replace(batch.observe(obs, F.count(F.lit(1)).alias("rows")), "landing", entity.table)
-    return int(obs.get["rows"])
+    observed = batch.observe(
+        obs,
+        F.count(F.lit(1)).alias("rows"),
+        F.min(DELIVERED_AT).alias("since"),
+        F.count_if(reject_reason(entity).isNotNull()).alias("rejected"),
+    )
+    store.replace(observed, "landing", entity.table)
+    got = obs.get
+    return {"rows": int(got["rows"]), "since": got["since"], "rejected": int(got["rejected"] or 0)}
 
 
 def stored_log(store, entity: Entity) -> DataFrame | None:
@@ -177,23 +192,21 @@ def silver_checks(entity: Entity, silver: DataFrame) -> dict[str, int]:
     """Offending row counts of every check on a silver table, in one job."""
     key = entity.clean_key
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-    parts = [silver.where(null_key).select(F.lit("not_null").alias("check"))]
-    if entity.policy == "history":
-        parts.append(multiple_current(silver, key).select(F.lit("one_current").alias("check")))
-        parts.append(validity_gaps(silver, key).select(F.lit("no_gaps").alias("check")))
-        parts.append(validity_overlaps(silver, key).select(F.lit("no_overlaps").alias("check")))
-    else:
-        dup = silver.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        parts.append(dup.select(F.lit("unique_key").alias("check")))
-    found = reduce(DataFrame.unionByName, parts).groupBy("check").count().collect()
-    result = {p: 0 for p in ("not_null", "one_current", "no_gaps", "no_overlaps", "unique_key")}
     if entity.policy == "history":
-        result.pop("unique_key")
+        flagged = history_violations(silver, key)
+        row = flagged.agg(
+            F.count_if(null_key).alias("not_null"),
+            F.count_if(F.col("_multi_current")).alias("one_current"),
+            F.count_if(F.col("_gap")).alias("no_gaps"),
+            F.count_if(F.col("_overlap")).alias("no_overlaps"),
+        ).first()
     else:
-        for k in ("one_current", "no_gaps", "no_overlaps"):
-            result.pop(k)
-    result.update({r["check"]: int(r["count"]) for r in found})
-    return result
+        per_key = silver.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+        row = per_key.agg(
+            F.sum(F.when(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key]), F.col("_n")).otherwise(0)).alias("not_null"),
+            F.count_if(F.col("_n") > 1).alias("unique_key"),
+        ).first()
+    return {k: int(v or 0) for k, v in row.asDict().items()}
 
 
 def gold_rows(entity: Entity, silver: DataFrame) -> DataFrame:
@@ -225,13 +238,14 @@ def load_batch(
 ) -> LoadReport:
     """Apply one batch of deliveries of ``entity`` to every layer; see the module text."""
     report = LoadReport(entity.table)
-    since = batch.agg(F.min(DELIVERED_AT)).first()[0]
+    seen = land_observed(store, entity, batch)
+    since = seen["since"]
     if since is None:
         return report
-    report.landed_rows = land(store, entity, batch)
+    report.landed_rows = seen["rows"]
     landed = store.read("landing", entity.table)
     rej = rejected(landed, entity)
-    report.rejected_rows = rej.count()
+    report.rejected_rows = seen["rejected"]
     if report.rejected_rows:
         store.append(rej.withColumnRenamed(REASON, "reason"), "quarantine", entity.table)
         if on_reject == "fail":
