@@ -51,7 +51,9 @@ def double_text(c: Column) -> Column:
         F.regexp_replace(digits, "0+$", ""),
     )
     plain = F.concat(sign, F.when(exp >= 0, big).otherwise(small))
-    return F.when(s.rlike(_SCI), plain).otherwise(s)
+    # Only scientific forms contain 'E' (NaN and Infinity do not), so the
+    # regular expressions run for those values alone.
+    return F.when(s.contains("E"), plain).otherwise(s)
 
 
 def value_text(c: Column, data_type: DataType) -> Column:

@@ -72,10 +72,24 @@ def versions(log: DataFrame, entity: Entity, hash_col: str = HASH) -> DataFrame:
     ``_valid_from``, ``_valid_to``, ``_is_current``, ``_loaded_at``.
     """
     skeleton = version_skeleton(first_seen(log, entity), entity.key, hash_col)
-    rows = log.select(*entity.columns, hash_col, F.col(INGESTED_AT).alias(VALID_FROM))
-    return skeleton.join(rows, on=[*entity.key, hash_col, VALID_FROM], how="inner").select(
-        *entity.columns, hash_col, *VALIDITY, LOADED_AT
+    return attach_columns(skeleton, log, entity, hash_col).select(*entity.columns, hash_col, *VALIDITY, LOADED_AT)
+
+
+def attach_columns(skeleton: DataFrame, log: DataFrame, entity: Entity, hash_col: str = HASH) -> DataFrame:
+    """Join skeleton rows to the log row of the same key, fingerprint and first sighting.
+
+    The match is NULL-safe, so the optimizer infers no extra filter on the log
+    side; both uses of the log then plan identically and its shuffle is reused
+    rather than computed twice.
+    """
+    sk = skeleton.select(
+        *[F.col(c).alias(f"_s_{c}") for c in [*entity.key, hash_col, VALID_FROM]],
+        *[c for c in skeleton.columns if c not in (*entity.key, hash_col, VALID_FROM)],
     )
+    cond = [F.col(f"_s_{c}").eqNullSafe(F.col(c)) for c in entity.key]
+    cond += [F.col(f"_s_{hash_col}").eqNullSafe(F.col(hash_col)), F.col(f"_s_{VALID_FROM}").eqNullSafe(F.col(INGESTED_AT))]
+    joined = sk.join(log, on=cond, how="inner")
+    return joined.withColumn(VALID_FROM, F.col(f"_s_{VALID_FROM}"))
 
 
 def current_state(log: DataFrame, entity: Entity, hash_col: str = HASH) -> DataFrame:
@@ -86,8 +100,7 @@ def current_state(log: DataFrame, entity: Entity, hash_col: str = HASH) -> DataF
     old delivery applied late, never moves either.
     """
     skeleton = version_skeleton(first_seen(log, entity), entity.key, hash_col).where(F.col(IS_CURRENT))
-    rows = log.select(*entity.columns, hash_col, F.col(INGESTED_AT).alias(VALID_FROM))
-    return skeleton.join(rows, on=[*entity.key, hash_col, VALID_FROM], how="inner").select(
+    return attach_columns(skeleton, log, entity, hash_col).select(
         *entity.columns, hash_col, LOADED_AT, F.col(VALID_FROM).alias(UPDATED_AT)
     )
 

@@ -117,14 +117,21 @@ def stored_log(store, entity: Entity) -> DataFrame | None:
     return with_fingerprint(log, entity) if evolved else log
 
 
-def append_to_log(store, entity: Entity, batch: DataFrame) -> None:
-    """Append the batch's unseen accepted rows to the log."""
+def append_to_log(store, entity: Entity, batch: DataFrame) -> int:
+    """Append the batch's unseen accepted rows to the log; return how many were appended."""
     cand = log_candidates(with_fingerprint(accepted(batch, entity), entity), entity)
     new = unseen(cand, stored_log(store, entity), entity)
     if entity.partition:
         name, source = entity.partition
         new = new.withColumn(name, F.year(F.col(source)))
-    store.append(new, "log", entity.table, _partition_cols(entity))
+    obs = Observation(f"logged_{entity.table}")
+    store.append(new.observe(obs, F.count(F.lit(1)).alias("rows")), "log", entity.table, _partition_cols(entity))
+    return int(obs.get["rows"])
+
+
+def applied_marker(since) -> str:
+    """Name of the marker saying silver holds every log row stamped at or after ``since``."""
+    return since.isoformat(sep="T").replace(":", "")
 
 
 def read_log(store, entity: Entity) -> DataFrame:
@@ -250,7 +257,12 @@ def load_batch(
         store.append(rej.withColumnRenamed(REASON, "reason"), "quarantine", entity.table)
         if on_reject == "fail":
             raise RejectedRowsError(f"{report.rejected_rows} rows of {entity.table} refused; see the quarantine")
-    append_to_log(store, entity, landed)
+    appended = append_to_log(store, entity, landed)
+    marker = applied_marker(since)
+    if appended == 0 and store.marked("silver", entity.table, marker):
+        # A rerun: nothing new was logged and silver already holds this batch.
+        report.published = store.read("gold", entity.table) is not None
+        return report
     update_silver(store, entity, since, staging_root)
     silver = read_silver(store, entity)
     checks = silver_checks(entity, silver)
@@ -258,6 +270,7 @@ def load_batch(
     if not report.failed_checks:
         publish(store, entity, silver, mask_env)
         report.published = True
+        store.mark("silver", entity.table, marker)
     return report
 
 

@@ -79,6 +79,15 @@ class LayerStore:
         # Appended files may carry columns declared later; merge their schemas.
         return self.spark.read.option("mergeSchema", "true").parquet(path)
 
+    # -- markers -----------------------------------------------------------------
+    def mark(self, layer: str, table: str, name: str) -> None:
+        """Record an empty marker file ``_applied/<name>`` beside a table."""
+        fs, p = self._fs_path(f"{self.path(layer, table)}/_applied/{name}")
+        fs.create(p, True).close()
+
+    def marked(self, layer: str, table: str, name: str) -> bool:
+        return self._exists(f"{self.path(layer, table)}/_applied/{name}")
+
     # -- replaced tables -------------------------------------------------------
     def _generations(self, layer: str, table: str) -> list[int]:
         base = self.path(layer, table)
