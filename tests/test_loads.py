@@ -39,3 +39,23 @@ def test_backdated_arrival_equals_rebuild(spark, small_dir):
     rebuilt = load_jobs.silver_rebuild_from_bronze(spark, small_dir)
     assert inc[-1].versions == rebuilt.count()
     assert inc[-1].current_versions == rebuilt.where("_is_current").count()
+
+
+def test_added_column_never_reinserts_unchanged_rows(spark, small_dir):
+    import dataclasses
+
+    from tidemark.entities import CALENDAR
+    from tidemark.operators.capture import conform
+
+    store, staging = load_jobs.open_store(spark, "test-evolution")
+    rows = read_entity(spark, small_dir, CALENDAR)
+    first, second = delivery_times(rows)[:2]
+    narrow = dataclasses.replace(CALENDAR, ddl=CALENDAR.ddl.replace(", HolidayName string", ""))
+    old = conform(delivery(rows, first).drop("HolidayName"), narrow, strict=True)
+    load_batch(store, narrow, old, staging, on_reject="quarantine")
+    load_batch(store, CALENDAR, delivery(rows, second), staging, on_reject="quarantine")
+    after_two = read_log(store, CALENDAR).count()
+    # A third load re-sending the first delivery, now with the column, adds nothing.
+    load_batch(store, CALENDAR, delivery(rows, first), staging, on_reject="quarantine")
+    assert read_log(store, CALENDAR).count() == after_two
+    assert read_silver(store, CALENDAR).where("holiday_name is not null").count() > 0

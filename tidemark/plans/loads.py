@@ -42,6 +42,7 @@ from tidemark.operators.capture import (
     unseen,
     with_fingerprint,
 )
+from tidemark.functions.hashing import fingerprint
 from tidemark.operators.history import IS_CURRENT, LOADED_AT, UPDATED_AT, VALID_FROM, VALIDITY, current_state, versions
 from tidemark.operators.quality import history_violations
 
@@ -101,31 +102,44 @@ def land_observed(store, entity: Entity, batch: DataFrame) -> dict:
     return {"rows": int(got["rows"]), "since": got["since"], "rejected": int(got["rejected"] or 0)}
 
 
+#: Log partition column holding how many columns a row's fingerprint covers.
+WIDTH = "_w"
+
+
 def stored_log(store, entity: Entity) -> DataFrame | None:
     """The log as stored, conformed to the entity's current columns.
 
-    When columns were declared after some rows were logged, those rows read the
-    new columns as NULL and their fingerprints are recomputed over the current
-    column list, so an unchanged row is never logged again (the stored files
-    are not rewritten).
+    Rows logged before columns were declared read those columns as NULL. The
+    log is partitioned by fingerprint width, so rows whose stored fingerprint
+    covers fewer columns than declared now are found from the folder listing
+    alone, and only their fingerprints are recomputed over the current column
+    list; an unchanged row is therefore never logged again, and the stored
+    files are never rewritten.
     """
     log = store.read_append("log", entity.table)
     if log is None:
         return None
-    evolved = any(c not in log.columns for c in entity.columns)
-    log = conform(log, entity, keep=[HASH, INGESTED_AT])
-    return with_fingerprint(log, entity) if evolved else log
+    width = len(entity.fingerprint_columns)
+    widths = store.partition_values("log", entity.table, WIDTH)
+    log = conform(log, entity, keep=[HASH, INGESTED_AT, WIDTH])
+    if any(int(w) < width for w in widths):
+        recomputed = fingerprint(log, entity.fingerprint_columns)
+        log = log.withColumn(HASH, F.when(F.col(WIDTH) < width, recomputed).otherwise(F.col(HASH)))
+    return log.drop(WIDTH)
 
 
 def append_to_log(store, entity: Entity, batch: DataFrame) -> int:
     """Append the batch's unseen accepted rows to the log; return how many were appended."""
     cand = log_candidates(with_fingerprint(accepted(batch, entity), entity), entity)
     new = unseen(cand, stored_log(store, entity), entity)
+    new = new.withColumn(WIDTH, F.lit(len(entity.fingerprint_columns)))
     if entity.partition:
         name, source = entity.partition
         new = new.withColumn(name, F.year(F.col(source)))
     obs = Observation(f"logged_{entity.table}")
-    store.append(new.observe(obs, F.count(F.lit(1)).alias("rows")), "log", entity.table, _partition_cols(entity))
+    store.append(
+        new.observe(obs, F.count(F.lit(1)).alias("rows")), "log", entity.table, [WIDTH, *_partition_cols(entity)]
+    )
     return int(obs.get["rows"])
 
 

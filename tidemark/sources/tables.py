@@ -79,6 +79,11 @@ class LayerStore:
         # Appended files may carry columns declared later; merge their schemas.
         return self.spark.read.option("mergeSchema", "true").parquet(path)
 
+    def partition_values(self, layer: str, table: str, column: str) -> list[str]:
+        """Values of a top-level partition column, from the folder listing only."""
+        prefix = column + "="
+        return [n[len(prefix):] for n in self._children(self.path(layer, table)) if n.startswith(prefix)]
+
     # -- markers -----------------------------------------------------------------
     def mark(self, layer: str, table: str, name: str) -> None:
         """Record an empty marker file ``_applied/<name>`` beside a table."""
