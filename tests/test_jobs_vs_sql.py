@@ -27,6 +27,7 @@ PAIRS = [
     (quality_jobs.duplicate_composite_keys, quality_jobs.DUPLICATE_COMPOSITE_KEYS_SQL),
     (quality_jobs.delivery_profiles, quality_jobs.DELIVERY_PROFILES_SQL),
     (quality_jobs.history_checks_all, quality_jobs.HISTORY_CHECKS_ALL_SQL),
+    (quality_jobs.quality_report, quality_jobs.QUALITY_REPORT_SQL),
     (reference_jobs.calendar_extension, reference_jobs.CALENDAR_EXTENSION_SQL),
     (reference_jobs.rates_roll_forward, reference_jobs.RATES_ROLL_FORWARD_SQL),
 ]

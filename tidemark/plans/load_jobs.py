@@ -98,18 +98,19 @@ def all_entities_delta_load(spark: SparkSession, base_dir: str) -> DataFrame:
     store, staging = open_store(spark, "all")
     out = []
     for entity in ENTITIES.values():
+        # One batch into an empty store: the appended rows are the log's distinct
+        # (key, fingerprint) pairs and the published rows are gold, both observed
+        # during their writes.
         [report] = apply_deliveries(
             spark, store, entity, read_entity(spark, base_dir, entity), staging, one_batch=True
         )
-        log = read_log(store, entity)
         silver = read_silver(store, entity)
-        gold = store.read("gold", entity.table)
         out.append(
             (
                 entity.table,
-                log.select(*entity.key, HASH).distinct().count(),
-                silver.count(),
-                gold.count() if gold is not None and report.published else 0,
+                report.logged_rows,
+                silver.count() if silver is not None else 0,
+                report.gold_rows if report.published else 0,
                 report.rejected_rows,
                 len(report.failed_checks),
             )

@@ -60,6 +60,8 @@ class LoadReport:
     entity: str
     landed_rows: int = 0
     rejected_rows: int = 0
+    logged_rows: int = 0
+    gold_rows: int = 0
     failed_checks: list[str] = field(default_factory=list)
     published: bool = False
 
@@ -236,9 +238,11 @@ def gold_rows(entity: Entity, silver: DataFrame) -> DataFrame:
     return cur.select(*silver_columns(entity), *_partition_cols(entity))
 
 
-def publish(store, entity: Entity, silver: DataFrame, mask_env: str | None = None) -> DataFrame:
-    """Replace gold with the current rows and point the serving view at it."""
-    store.replace(gold_rows(entity, silver), "gold", entity.table, _partition_cols(entity))
+def publish(store, entity: Entity, silver: DataFrame, mask_env: str | None = None) -> int:
+    """Replace gold with the current rows, point the serving view at it; return the gold row count."""
+    obs = Observation(f"gold_{entity.table}")
+    rows = gold_rows(entity, silver).observe(obs, F.count(F.lit(1)).alias("rows"))
+    store.replace(rows, "gold", entity.table, _partition_cols(entity))
     gold = store.read("gold", entity.table)
     serving = gold
     if mask_env is not None and entity.pii:
@@ -246,7 +250,7 @@ def publish(store, entity: Entity, silver: DataFrame, mask_env: str | None = Non
 
         serving = mask_columns(gold, [entity.clean_name(c) for c in entity.pii], mask_env)
     serving.createOrReplaceTempView(f"serving_{entity.label}")
-    return gold
+    return int(obs.get["rows"])
 
 
 def load_batch(
@@ -272,6 +276,7 @@ def load_batch(
         if on_reject == "fail":
             raise RejectedRowsError(f"{report.rejected_rows} rows of {entity.table} refused; see the quarantine")
     appended = append_to_log(store, entity, landed)
+    report.logged_rows = appended
     marker = applied_marker(since)
     if appended == 0 and store.marked("silver", entity.table, marker):
         # A rerun: nothing new was logged and silver already holds this batch.
@@ -282,7 +287,7 @@ def load_batch(
     checks = silver_checks(entity, silver)
     report.failed_checks = [k for k, v in checks.items() if v]
     if not report.failed_checks:
-        publish(store, entity, silver, mask_env)
+        report.gold_rows = publish(store, entity, silver, mask_env)
         report.published = True
         store.mark("silver", entity.table, marker)
     return report
