@@ -21,8 +21,21 @@ def table_path(base_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    """A snapshot table as delivered."""
-    return spark.read.parquet(table_path(base_dir, table))
+    """A snapshot table as delivered, spread over at least the session's parallelism."""
+    return spread(spark.read.parquet(table_path(base_dir, table)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` itself, or spread round-robin when its scan yields fewer partitions than cores.
+
+    A small table stored as one row group is read by one task, and every
+    per-row step before the first shuffle (acceptance, fingerprints, partial
+    aggregates) would run single-threaded. Large inputs already have more
+    partitions than cores and are returned unchanged, so no shuffle is added
+    at scale. Filters and column pruning still reach the scan.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def read_entity(spark: SparkSession, base_dir: str, entity: Entity) -> DataFrame:
