@@ -30,28 +30,30 @@ def non_null_key(entity: Entity):
 
 
 def delivery_profile(df: DataFrame, entity: Entity) -> DataFrame:
-    """Rows, NULL-key rows, exact repeats, distinct keys and conflicting keys per delivery."""
+    """Rows, NULL-key rows, exact repeats, distinct keys and conflicting keys per delivery.
+
+    One chain of aggregates: distinct rows with copies, then per (delivery, key)
+    the variants and copies, then per delivery. NULL keys form their own groups.
+    """
     d = distinct_rows(df)
-    per_key = d.where(non_null_key(entity)).groupBy(DELIVERED_AT, *entity.key).agg(
-        F.count(F.lit(1)).alias("_variants")
-    )
-    keys = per_key.groupBy(DELIVERED_AT).agg(
-        F.count(F.lit(1)).alias("distinct_keys"),
-        F.count_if(F.col("_variants") > 1).alias("conflicting_keys"),
+    null_key = ~non_null_key(entity)
+    per_key = d.groupBy(DELIVERED_AT, *entity.key).agg(
+        F.count(F.lit(1)).alias("_variants"),
+        F.sum(COPIES).alias("_rows"),
+        F.max(null_key.cast("int")).alias("_null_key"),
     )
-    rows = d.groupBy(DELIVERED_AT).agg(
-        F.sum(COPIES).alias("total_rows"),
-        F.sum(F.when(~non_null_key(entity), F.col(COPIES)).otherwise(0)).alias("null_key_rows"),
-        F.sum(F.col(COPIES) - 1).alias("repeated_rows"),
+    per_delivery = per_key.groupBy(DELIVERED_AT).agg(
+        F.sum("_rows").alias("total_rows"),
+        F.sum(F.when(F.col("_null_key") == 1, F.col("_rows")).otherwise(0)).alias("null_key_rows"),
+        (F.sum("_rows") - F.sum("_variants")).alias("repeated_rows"),
+        F.count_if(F.col("_null_key") == 0).alias("distinct_keys"),
+        F.count_if((F.col("_null_key") == 0) & (F.col("_variants") > 1)).alias("conflicting_keys"),
     )
-    return rows.join(keys, DELIVERED_AT, "left").select(
+    return per_delivery.select(
         F.lit(entity.table).alias("entity"),
         DELIVERED_AT,
-        F.col("total_rows").cast("bigint").alias("total_rows"),
-        F.col("null_key_rows").cast("bigint").alias("null_key_rows"),
-        F.col("repeated_rows").cast("bigint").alias("repeated_rows"),
-        F.coalesce(F.col("distinct_keys"), F.lit(0)).cast("bigint").alias("distinct_keys"),
-        F.coalesce(F.col("conflicting_keys"), F.lit(0)).cast("bigint").alias("conflicting_keys"),
+        *[F.col(c).cast("bigint").alias(c) for c in
+          ("total_rows", "null_key_rows", "repeated_rows", "distinct_keys", "conflicting_keys")],
     )
 
 

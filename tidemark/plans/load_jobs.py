@@ -93,11 +93,18 @@ def rates_reference_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_entity(spark, base_dir, RATES)
 
 
-def all_entities_delta_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All seven entities loaded in one run, each as one batch of its deliveries, with layer counts."""
+def all_entities_delta_load(spark: SparkSession, base_dir: str, parallel: int = 7) -> DataFrame:
+    """All seven entities loaded in one run, each as one batch of its deliveries, with layer counts.
+
+    The entity loads are independent, so up to ``parallel`` run at once from
+    driver threads; Spark schedules their jobs side by side. Only counts come
+    back to the driver.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     store, staging = open_store(spark, "all")
-    out = []
-    for entity in ENTITIES.values():
+
+    def load_one(entity: Entity) -> tuple:
         # One batch into an empty store: the appended rows are the log's distinct
         # (key, fingerprint) pairs and the published rows are gold, both observed
         # during their writes.
@@ -105,16 +112,17 @@ def all_entities_delta_load(spark: SparkSession, base_dir: str) -> DataFrame:
             spark, store, entity, read_entity(spark, base_dir, entity), staging, one_batch=True
         )
         silver = read_silver(store, entity)
-        out.append(
-            (
-                entity.table,
-                report.logged_rows,
-                silver.count() if silver is not None else 0,
-                report.gold_rows if report.published else 0,
-                report.rejected_rows,
-                len(report.failed_checks),
-            )
+        return (
+            entity.table,
+            report.logged_rows,
+            silver.count() if silver is not None else 0,
+            report.gold_rows if report.published else 0,
+            report.rejected_rows,
+            len(report.failed_checks),
         )
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        out = list(pool.map(load_one, ENTITIES.values()))
     names = ["entity", "log_rows", "silver_rows", "gold_rows", "rejected_rows", "failed_checks"]
     schema = StructType([StructField(names[0], StringType())] + [StructField(n, LongType()) for n in names[1:]])
     return spark.createDataFrame(out, schema)
