@@ -28,6 +28,14 @@ PAIRS = [
     (quality_jobs.delivery_profiles, quality_jobs.DELIVERY_PROFILES_SQL),
     (quality_jobs.history_checks_all, quality_jobs.HISTORY_CHECKS_ALL_SQL),
     (quality_jobs.quality_report, quality_jobs.QUALITY_REPORT_SQL),
+    (quality_jobs.null_profiles, quality_jobs.NULL_PROFILES_SQL),
+    (quality_jobs.conflicting_duplicates, quality_jobs.CONFLICTING_DUPLICATES_SQL),
+    (quality_jobs.resend_detection, quality_jobs.RESEND_DETECTION_SQL),
+    (history_jobs.customer_reversions, history_jobs.CUSTOMER_REVERSIONS_SQL),
+    (history_jobs.order_line_latest, history_jobs.ORDER_LINE_LATEST_SQL),
+    (history_jobs.late_arriving_orders, history_jobs.LATE_ARRIVING_ORDERS_SQL),
+    (history_jobs.order_year_moves, history_jobs.ORDER_YEAR_MOVES_SQL),
+    (capture_jobs.load_reconciliation, capture_jobs.LOAD_RECONCILIATION_SQL),
     (reference_jobs.calendar_extension, reference_jobs.CALENDAR_EXTENSION_SQL),
     (reference_jobs.rates_roll_forward, reference_jobs.RATES_ROLL_FORWARD_SQL),
 ]
@@ -39,3 +47,19 @@ def test_job_equals_reference_sql(spark, data_root, job, sql, which):
     base = f"{data_root}/{which}"
     only_job, only_sql = diff(job(spark, base).collect(), duck_rows(base, sql))
     assert not only_job and not only_sql, (list(only_job)[:3], list(only_sql)[:3])
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_approx_key_counts_within_five_percent(spark, data_root, which):
+    base = f"{data_root}/{which}"
+    from tidemark.entities import ENTITIES
+
+    exact = {}
+    for e in ENTITIES.values():
+        cond = " and ".join(f"{k} is not null" for k in e.key)
+        for t, n in duck_rows(base, f"select delivered_at, count(distinct ({', '.join(e.key)})) from {e.table} where {cond} group by 1"):
+            exact[(e.table, t)] = n
+    got = {(r.entity, r.delivered_at): r.approx_keys for r in quality_jobs.approx_key_counts(spark, base).collect()}
+    assert set(got) == set(exact)
+    for k, n in exact.items():
+        assert abs(got[k] - n) <= 0.05 * n, (k, got[k], n)

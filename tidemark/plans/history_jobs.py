@@ -26,7 +26,7 @@ from tidemark.operators.history import (
     with_previous,
 )
 from tidemark.plans.common import accepted_rows, entity_current, entity_log, entity_versions, renamed, ts
-from tidemark.plans.duck_sql import versions_sql
+from tidemark.plans.duck_sql import accept_sql, fingerprint_sql, versions_sql
 
 #: Columns that open a new customer version in the mixed policy (address columns).
 ADDRESS_COLUMNS = ["StreetAddress", "City", "State", "ZipCode", "Country"]
@@ -301,3 +301,43 @@ with {versions_sql(CUSTOMERS)}
 select CustomerKey as customer_key, max(delivered_at) as last_delivered_at from acc group by 1
 having max(case when delivered_at = TIMESTAMP '2025-01-07 00:00:00' then 1 else 0 end) = 0
 """
+
+CUSTOMER_REVERSIONS_SQL = f"""
+with acc as (select *, {fingerprint_sql(CUSTOMERS)} as h from customer_snaps where {accept_sql(CUSTOMERS)}),
+win as (select CustomerKey, delivered_at, max(h) as h from acc group by all),
+f as (select *, lag(h) over (partition by CustomerKey order by delivered_at) as prev,
+             min(delivered_at) over (partition by CustomerKey, h) as first_t from win),
+r as (select * from f where prev is not null and prev <> h and first_t < delivered_at)
+select CustomerKey as customer_key, min(delivered_at) as reverted_at, arg_min(first_t, delivered_at) as first_seen_at,
+       count(*) as reversions
+from r group by 1
+"""
+
+ORDER_LINE_LATEST_SQL = f"""
+with acc as (select *, {fingerprint_sql(ORDER_LINES)} as h from orderline_snaps
+             where OrderKey is not null and LineNumber is not null),
+r as (select *, row_number() over (partition by OrderKey, LineNumber order by delivered_at desc, h desc) as rn from acc)
+select OrderKey as order_key, LineNumber as line_number, Quantity as quantity, UnitPrice as unit_price,
+       NetPrice as net_price, delivered_at
+from r where rn = 1
+"""
+
+LATE_ARRIVING_ORDERS_SQL = """
+with acc as (select * from order_snaps where OrderKey is not null),
+f as (select OrderKey, min(delivered_at) as first_delivered_at from acc group by 1),
+d as (select f.OrderKey, f.first_delivered_at, max(a.OrderDate) as order_date
+      from f join acc a on a.OrderKey = f.OrderKey and a.delivered_at = f.first_delivered_at group by all)
+select OrderKey as order_key, order_date, first_delivered_at,
+       cast(date_diff('day', order_date, cast(first_delivered_at as date)) as int) as lag_days
+from d where first_delivered_at > TIMESTAMP '2025-01-06 06:00:00' and order_date is not null
+  and date_diff('day', order_date, cast(first_delivered_at as date)) > 30
+"""
+
+ORDER_YEAR_MOVES_SQL = f"""
+with {versions_sql(ORDERS)},
+firstrow as (select OrderKey, year(OrderDate) as from_year from (
+   select *, row_number() over (partition by OrderKey order by delivered_at, h desc) as rn from acc) where rn = 1),
+cur as (select OrderKey, year(OrderDate) as to_year, _valid_from as moved_at from vrows where _is_current)
+select OrderKey as order_key, from_year, to_year, moved_at from firstrow join cur using (OrderKey)
+where from_year is not null and to_year is not null and from_year <> to_year
+"""
