@@ -65,3 +65,16 @@ def test_load_fails_on_rejects_after_quarantine(spark, data_root):
     assert set(r.reason for r in quarantine.select("reason").distinct().collect()) <= {"null_key", "bad_value"}
     # Nothing reached the log.
     assert store.read_append("log", CUSTOMERS.table) is None
+
+
+def test_secure_view_follows_current_user(spark):
+    from tidemark.plans.privacy_jobs import restrict_rows, secure_view
+
+    user = spark.sql("select current_user()").first()[0]
+    # Made-up published rows and grants.
+    published = spark.createDataFrame([(1, "Europe"), (2, "Asia"), (3, "Europe")], "customer_key bigint, continent string")
+    grants = spark.createDataFrame([(user, "Europe"), ("someone_else", "Asia")], "reader string, continent string")
+    secure_view(published, grants, "continent", "test_secure")
+    assert sorted(r[0] for r in spark.table("test_secure").select("customer_key").collect()) == [1, 3]
+    per_reader = restrict_rows(published, grants, "continent").collect()
+    assert sorted((r.reader, r.customer_key) for r in per_reader) == sorted([(user, 1), (user, 3), ("someone_else", 2)])

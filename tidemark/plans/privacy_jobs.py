@@ -54,6 +54,17 @@ def restrict_rows(published: DataFrame, grants: DataFrame, column: str, reader_c
     )
 
 
+def secure_view(published: DataFrame, grants: DataFrame, column: str, view_name: str) -> None:
+    """Register ``view_name``: the published rows the *querying* user is granted.
+
+    The filter compares grants with Spark's ``current_user()`` when the view is
+    queried, so one view serves every reader; it is a semi-join, so rows are
+    never repeated.
+    """
+    mine = grants.where(F.col("reader") == F.expr("current_user()")).select(column)
+    published.join(mine, column, "left_semi").createOrReplaceTempView(view_name)
+
+
 def continent_grants(published: DataFrame) -> DataFrame:
     """One reader per continent present in the published rows, allowed only that continent."""
     return published.select("continent").distinct().where(F.col("continent").isNotNull()).select(
@@ -65,5 +76,7 @@ def customers_by_reader(spark: SparkSession, base_dir: str) -> DataFrame:
     """Published customers as each continent's analyst may see them, personal columns masked."""
     pii = [CUSTOMERS.clean_name(c) for c in CUSTOMERS.pii]
     published = mask_columns(current_customers(spark, base_dir), pii, "dev")
-    visible = restrict_rows(published, continent_grants(published), "continent")
+    grants = continent_grants(published)
+    secure_view(published, grants, "continent", "serving_customers_secure")
+    visible = restrict_rows(published, grants, "continent")
     return visible.select("reader", "customer_key", "continent", "country", "surname")
