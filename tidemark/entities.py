@@ -69,11 +69,23 @@ class Entity:
     policy: str
     pii: tuple[str, ...] = ()
     renames: dict[str, str] = field(default_factory=dict)
-    #: Derived partition column name and the source date column it is the year of.
+    #: Derived partition column name and the source column it is computed from.
     partition: tuple[str, str] | None = None
+    #: ``year`` (year of a date column) or ``range`` (source value // partition_width).
+    partition_kind: str = "year"
+    partition_width: int = 1
+    #: Whether gold and serving carry the partition column.
+    publish_partition: bool = True
     #: Columns of text that must be blank, NULL or a real yyyy-MM-dd date; cast to date when cleansed.
     date_text: tuple[str, ...] = ()
 
+    def partition_value(self) -> Column:
+        """The derived partition column's value; NULL when its source is NULL."""
+        name, source = self.partition
+        if self.partition_kind == "range":
+            return F.floor(F.col(source) / F.lit(self.partition_width)).cast("bigint")
+        return F.year(F.col(source))
+
     @property
     def schema(self) -> StructType:
         return declared_schema(self.ddl)
@@ -204,6 +216,12 @@ ORDER_LINES = Entity(
     ),
     key=("OrderKey", "LineNumber"),
     policy="current",
+    # Order keys grow over time and corrections concern recent orders, so ranges
+    # of order keys keep a load's rewrite to the few ranges it touches.
+    partition=("order_key_range", "OrderKey"),
+    partition_kind="range",
+    partition_width=10000,
+    publish_partition=False,
 )
 
 #: All entities, in load order, by source table name.

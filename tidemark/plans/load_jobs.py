@@ -53,7 +53,7 @@ def load_entity(spark: SparkSession, base_dir: str, entity: Entity) -> DataFrame
     apply_deliveries(spark, store, entity, read_entity(spark, base_dir, entity), staging)
     gold = store.read("gold", entity.table)
     cols = [entity.clean_name(c) for c in entity.columns]
-    if entity.partition:
+    if entity.partition and entity.publish_partition:
         cols.append(entity.partition[0])
     return gold.select(*cols)
 

@@ -73,8 +73,7 @@ def silver_columns(entity: Entity) -> list[str]:
 def _cleansed(df: DataFrame, entity: Entity, extra: list[str]) -> DataFrame:
     cols = [entity.cleansed_value(c).alias(entity.clean_name(c)) for c in entity.columns]
     if entity.partition:
-        name, source = entity.partition
-        cols.append(F.year(F.col(source)).alias(name))
+        cols.append(entity.partition_value().alias(entity.partition[0]))
     return df.select(*cols, *extra)
 
 
@@ -82,6 +81,10 @@ def _partition_cols(entity: Entity) -> list[str]:
     return [entity.partition[0]] if entity.partition else []
 
 
+def _published_partition_cols(entity: Entity) -> list[str]:
+    return _partition_cols(entity) if entity.publish_partition else []
+
+
 def land(store, entity: Entity, batch: DataFrame) -> int:
     """Replace the landing table with ``batch``; return the landed row count."""
     return land_observed(store, entity, batch)["rows"]
@@ -136,8 +139,7 @@ def append_to_log(store, entity: Entity, batch: DataFrame) -> int:
     new = unseen(cand, stored_log(store, entity), entity)
     new = new.withColumn(WIDTH, F.lit(len(entity.fingerprint_columns)))
     if entity.partition:
-        name, source = entity.partition
-        new = new.withColumn(name, F.year(F.col(source)))
+        new = new.withColumn(entity.partition[0], entity.partition_value())
     obs = Observation(f"logged_{entity.table}")
     store.append(
         new.observe(obs, F.count(F.lit(1)).alias("rows")), "log", entity.table, [WIDTH, *_partition_cols(entity)]
@@ -233,16 +235,16 @@ def silver_checks(entity: Entity, silver: DataFrame) -> dict[str, int]:
 
 
 def gold_rows(entity: Entity, silver: DataFrame) -> DataFrame:
-    """Current rows with business columns only (and the partition column)."""
+    """Current rows with business columns only (and the partition column when published)."""
     cur = silver.where(F.col(IS_CURRENT)) if entity.policy == "history" else silver
-    return cur.select(*silver_columns(entity), *_partition_cols(entity))
+    return cur.select(*silver_columns(entity), *_published_partition_cols(entity))
 
 
 def publish(store, entity: Entity, silver: DataFrame, mask_env: str | None = None) -> int:
     """Replace gold with the current rows, point the serving view at it; return the gold row count."""
     obs = Observation(f"gold_{entity.table}")
     rows = gold_rows(entity, silver).observe(obs, F.count(F.lit(1)).alias("rows"))
-    store.replace(rows, "gold", entity.table, _partition_cols(entity))
+    store.replace(rows, "gold", entity.table, _published_partition_cols(entity))
     gold = store.read("gold", entity.table)
     serving = gold
     if mask_env is not None and entity.pii:
