@@ -216,12 +216,6 @@ ORDER_LINES = Entity(
     ),
     key=("OrderKey", "LineNumber"),
     policy="current",
-    # Order keys grow over time and corrections concern recent orders, so ranges
-    # of order keys keep a load's rewrite to the few ranges it touches.
-    partition=("order_key_range", "OrderKey"),
-    partition_kind="range",
-    partition_width=10000,
-    publish_partition=False,
 )
 
 #: All entities, in load order, by source table name.
