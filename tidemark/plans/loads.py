@@ -27,6 +27,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -173,8 +174,19 @@ def update_silver(store, entity: Entity, since, staging_root: str) -> None:
     log = read_log(store, entity)
     key = list(entity.key)
     since_lit = F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")
-    affected = log.where(F.col(INGESTED_AT) >= since_lit).select(*key).distinct()
-    fresh = recut(entity, log.join(affected, key, "left_semi"))
+    # The affected keys and their re-cut rows feed several steps; keep them for the
+    # length of this update (recomputed from lineage if an executor is lost).
+    affected = log.where(F.col(INGESTED_AT) >= since_lit).select(*key).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = recut(entity, log.join(affected, key, "left_semi")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _replace_silver_rows(store, entity, affected, fresh, staging_root)
+    finally:
+        fresh.unpersist()
+        affected.unpersist()
+
+
+def _replace_silver_rows(store, entity: Entity, affected: DataFrame, fresh: DataFrame, staging_root: str) -> None:
+    key = list(entity.key)
     clean_key = entity.clean_key
     affected_clean = affected.select(*[F.col(k).alias(entity.clean_name(k)) for k in key])
     if entity.partition:
@@ -186,8 +198,7 @@ def update_silver(store, entity: Entity, since, staging_root: str) -> None:
         else:
             old_aff = old.join(affected_clean, clean_key, "left_semi")
             touched_rows = old_aff.select(part).unionByName(fresh.select(part))
-            touched_df = touched_rows.distinct()
-            touched_df = touched_df.withColumnRenamed(part, "_touched_part")
+            touched_df = touched_rows.distinct().withColumnRenamed(part, "_touched_part")
             # NULL is a partition of its own, so the match on the partition value is NULL-safe.
             kept = old.join(affected_clean, clean_key, "left_anti").join(
                 touched_df, F.col(part).eqNullSafe(F.col("_touched_part")), "left_semi"
