@@ -1,10 +1,12 @@
 """Restartable ingest of snapshot files as they arrive.
 
-Each arriving file (or folder of part files) is one delivery whose rows carry
-their ``delivered_at``. The stream reads files with the declared schema, one
-file per micro-batch, and applies each micro-batch with the same idempotent
-batch load as the batch jobs (:func:`tidemark.plans.loads.load_batch`): log
-append of unseen rows, re-cut of affected keys, checks and publish.
+Each arriving file (or folder of part files) holds rows of one delivery, which
+carry their ``delivered_at``. The stream reads files with the declared schema
+and applies each micro-batch (the files that arrived since the last one, up to
+``files_per_batch``) with the same idempotent batch load as the batch jobs
+(:func:`tidemark.plans.loads.load_batch`): log append of unseen rows, re-cut of
+affected keys, checks and publish. The load gives the same result whether a
+micro-batch holds part of a delivery, one delivery or several.
 
 The layer tables are the state, so no watermark or state store is needed.
 Progress lives in the checkpoint: a restart resumes after the last committed
@@ -34,7 +36,7 @@ def start_snapshot_stream(
     store,
     staging_root: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream of ``entity`` files arriving under ``source_dir``."""
