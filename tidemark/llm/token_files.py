@@ -20,7 +20,7 @@ from tidemark.llm.words import flat_bytes, span_codes, text_slices
 
 #: Rules of one round, least uses of a rule, and the greatest number of rounds.
 RULES, LEAST, ROUNDS = 4096, 8, 5
-_KNOWN_SPANS = 1_500_000
+_KNOWN_SPANS = 1_000_000
 _SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 _BLOCK_SCHEMA = "part int, block int, ids array<long>, lengths array<int>, tokens long, first_symbol int, rules binary, spans binary, symbols binary"
 
