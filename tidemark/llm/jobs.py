@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import contamination, embedding_links, language, parity_join, piece_counts, secret_scan, source_mixing, token_files
+from tidemark.llm import (
+    contamination, embedding_links, language, language_model, page_wrappers,
+    parity_join, piece_counts, secret_scan, source_mixing, token_files,
+)
 from tidemark.session import new_run_dir
 
 
@@ -48,10 +51,8 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predict every document's language; one hash fold of three is held out of training."""
-    docs = read_table(spark, base_dir, "documents")
-    held_out = hash_fold("doc_id", 3) == 1
-    model = language.train(docs.where(~held_out))
-    return language.predict(docs, model, keep=["doc_id", held_out.alias("held_out")])
+    docs = read_table(spark, base_dir, "documents").withColumn("held_out", hash_fold("doc_id", 3) == 1)
+    return language.predict(docs, language.train(docs.where("not held_out")), keep=["doc_id", "held_out"])
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,3 +103,14 @@ def document_piece_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group embeddings of equal label with a cosine of 0.93 or more."""
     return embedding_links.link_embeddings(read_table(spark, base_dir, "embeddings"))
+
+
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of every document; one hash fold of seven is held out of training."""
+    return language_model.score_texts(read_table(spark, base_dir, "documents"), hash_fold("doc_id", 7) == 2)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    found = page_wrappers.extract_pages(read_table(spark, base_dir, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.words import U64, flat_bytes, mix, text_slices
@@ -92,10 +92,10 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
     return LanguageModel(languages, codes, np.array(weights), reliability / max(reliability.max(initial=0), 1e-9))
 
 
-def _predict(model: LanguageModel, closeness: float):
+def _predict(model: LanguageModel, closeness: float, text_col: str, returned: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, max_bytes=1 << 20):
-            flat, offsets = flat_bytes(batch.column("text"))
+        for batch in text_slices(batches, text_col, 1 << 20):
+            flat, offsets = flat_bytes(batch.column(text_col))
             margins = np.zeros((len(model.weights), batch.num_rows))
             for feature in _features(flat):
                 low, high = np.minimum(offsets, len(feature))[:-1], np.minimum(offsets, len(feature))[1:]
@@ -108,28 +108,29 @@ def _predict(model: LanguageModel, closeness: float):
             chance /= chance.sum(0)
             best, ordered = chance.argmax(0), np.sort(chance, 0)
             second = ordered[-2] if len(ordered) > 1 else np.zeros(batch.num_rows)
-            letters = batch.column("letters").to_numpy(zero_copy_only=False).astype(bool)
+            letters = batch.column("has_letters").to_numpy(zero_copy_only=False).astype(bool)
             lang = [model.languages[i] if ok else UNKNOWN for i, ok in zip(best.tolist(), letters.tolist(), strict=True)]
             score = np.where(letters, ordered[-1], 0.0)
             ambiguous = letters & (second > closeness * ordered[-1])
             columns = [pa.array(lang, pa.string()), pa.array(score), pa.array(ambiguous)]
-            kept = batch.drop_columns(["letters"])
-            yield pa.record_batch([*kept.columns, *columns], [*kept.schema.names, "lang_pred", "score", "ambiguous"])
+            kept = [batch.column(name) for name in returned]
+            yield pa.record_batch([*kept, *columns], [*returned, "lang_pred", "score", "ambiguous"])
 
     return run
 
 
-def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep: list[Column | str] | None = None, closeness: float = 0.5) -> DataFrame:
+def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep: list[str] | None = None, closeness: float = 0.5) -> DataFrame:
     """Language of every text: the columns ``keep``, ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``.
 
     A text that is NULL, empty or without any letter, and any text if the model knows no language, gets
     ``und`` with score 0. ``ambiguous`` marks texts whose second codeword has over ``closeness`` times the
-    chance of the first. Labels and other columns are never inputs.
+    chance of the first. Labels and other columns are never inputs. Columns of ``docs`` that are kept must
+    not have the names of the three new ones.
     """
-    letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)) if model.languages else F.lit(False)
-    rows = docs.select(*(keep or ["doc_id"]), F.col(text_col).alias("text"), letters.alias("letters"))
-    kept = rows.drop("text", "letters")
+    keep = keep or ["doc_id"]
     if not model.languages:
-        return kept.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "ambiguous": F.lit(False)})
-    schema = rows.drop("letters").schema.add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
-    return rows.mapInArrow(_predict(model, closeness), schema).drop("text")
+        return docs.select(*keep, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("ambiguous"))
+    letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+    rows = docs.select(*dict.fromkeys([*keep, text_col]), letters.alias("has_letters"))
+    schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
+    return rows.mapInArrow(_predict(model, closeness, text_col, keep), schema)
