@@ -78,8 +78,10 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
     counts = rows.mapInArrow(_count, "lang string, feature int, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(set(counts.column("lang").to_pylist()))
+    if not languages:
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0))
     table = np.zeros((len(languages), 1 << _FEATURE_BITS))
-    row = np.searchsorted(np.array(languages), np.array(counts.column("lang").to_pylist(), str)) if languages else []
+    row = np.searchsorted(np.array(languages), np.array(counts.column("lang").to_pylist()))
     table[row, counts.column("feature").to_numpy()] = counts.column("n").to_numpy()
     codes = codewords(len(languages))
     share = (table + 0.5) / (table + 0.5).sum(1, keepdims=True)
