@@ -59,3 +59,44 @@ def test_added_column_never_reinserts_unchanged_rows(spark, small_dir):
     load_batch(store, CALENDAR, delivery(rows, first), staging, on_reject="quarantine")
     assert read_log(store, CALENDAR).count() == after_two
     assert read_silver(store, CALENDAR).where("holiday_name is not null").count() > 0
+
+
+def orders(spark, *rows):
+    schema = "OrderKey long, CustomerKey long, StoreKey long, OrderDate string, DeliveryDate string, CurrencyCode string, delivered_at string"
+    full = [(key, 7, 1, day, None, "EUR", f"2025-01-06 {hour}:00:00") for key, day, hour in rows]
+    df = spark.createDataFrame(full, schema)
+    return df.withColumns({"OrderDate": F.to_date("OrderDate"), "DeliveryDate": F.to_date("DeliveryDate"), "delivered_at": F.col("delivered_at").cast("timestamp_ntz")})
+
+
+def test_interrupted_load_is_completed_by_the_next_delivery(spark):
+    from tidemark.plans.loads import append_to_log, land
+    from tidemark.sources.tables import LayerStore
+
+    store, staging = load_jobs.open_store(spark, "test-interrupted")
+    load_batch(store, ORDERS, orders(spark, (1, "2020-05-01", "06")), staging)
+    # Stops after the log append; order 1 moves to another year.
+    mixed = orders(spark, (1, "2020-05-01", "06"), (1, "2021-05-01", "12"), (2, None, "12"))
+    land(store, ORDERS, mixed)
+    append_to_log(store, ORDERS, mixed)
+    # A new process gets a delivery that repeats known content.
+    fresh = LayerStore(spark, store.root)
+    report = load_batch(fresh, ORDERS, orders(spark, (2, None, "18")), staging)
+    assert report.published
+    got = {(r.order_key, r.order_year) for r in read_silver(fresh, ORDERS).collect()}
+    assert got == {(1, 2021), (2, None)}
+
+
+def test_order_loads_without_change_or_with_a_null_year_only(spark):
+    store, staging = load_jobs.open_store(spark, "test-null-year")
+    for hour in ("06", "12"):
+        assert load_batch(store, ORDERS, orders(spark, (5, None, hour)), staging).published
+    load_batch(store, ORDERS, orders(spark, (5, None, "18"), (6, None, "18")), staging)
+    assert {(r.order_key, r.order_year) for r in read_silver(store, ORDERS).collect()} == {(5, None), (6, None)}
+
+
+def test_quarantine_holds_a_refused_row_once(spark):
+    store, staging = load_jobs.open_store(spark, "test-quarantine")
+    batch = orders(spark, (None, "2020-01-01", "06"), (3, "2020-01-01", "06"))
+    for _ in range(2):
+        load_batch(store, ORDERS, batch, staging, on_reject="quarantine")
+    assert store.read_append("quarantine", ORDERS.table).count() == 1

@@ -180,12 +180,12 @@ def scd1_partitioned(spark: SparkSession, base_dir: str, last: str = "2025-01-06
         F.col("order_key").alias("OrderKey"), F.col("order_year").alias("_new_year")
     )
     before = current_state(log.where(F.col(INGESTED_AT) < ts(last)), ORDERS).select(
-        "OrderKey", F.year("OrderDate").alias("_old_year")
+        "OrderKey", F.year("OrderDate").alias("_old_year"), F.lit(True).alias("_known")
     )
     moved = made_current.join(before, "OrderKey", "left")
     touched = (
         moved.select(F.col("_new_year").alias("order_year"))
-        .unionByName(moved.where(F.col("_old_year").isNotNull() | F.col("_new_year").isNotNull()).select(F.col("_old_year").alias("order_year")).where(F.col("_old_year").isNotNull()))
+        .unionByName(moved.where("_known").select(F.col("_old_year").alias("order_year")))
         .distinct()
         .withColumn("_touched", F.lit(True))
     )

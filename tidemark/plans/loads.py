@@ -9,10 +9,9 @@ its ``delivered_at``) to the layer tables of a :class:`LayerStore`:
    ``on_reject="fail"`` the load stops after writing them.
 3. **Log** - distinct accepted rows whose (key, fingerprint) the log has not
    seen at or before their delivery are appended. The log is never rewritten.
-4. **Silver** - keys with log rows stamped at or after the batch's earliest
-   delivery are re-cut from their whole log history and replace their previous
-   silver rows. Because pending rows are re-read from the stored log, a load
-   that failed after step 3 completes silver when it is retried.
+4. **Silver** - keys with log rows of loads that are not yet published are re-cut
+   from their whole log history and replace their previous silver rows. A load
+   that stopped after step 3 is completed by the next one, whatever it brings.
 5. **Checks** - NULL keys, one row (or one current row) per key, no gaps and
    no overlaps; a failed check stops the entity before gold.
 6. **Gold** - current rows with business columns only; the serving view is a
@@ -24,6 +23,7 @@ of the same keys gives the same rows.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -110,6 +110,8 @@ def land_observed(store, entity: Entity, batch: DataFrame) -> dict:
 
 #: Log partition column holding how many columns a row's fingerprint covers.
 WIDTH = "_w"
+#: Log partition column naming the load that appended a row.
+LOAD = "_load"
 
 
 def stored_log(store, entity: Entity) -> DataFrame | None:
@@ -138,19 +140,24 @@ def append_to_log(store, entity: Entity, batch: DataFrame) -> int:
     """Append the batch's unseen accepted rows to the log; return how many were appended."""
     cand = log_candidates(with_fingerprint(accepted(batch, entity), entity), entity)
     new = unseen(cand, stored_log(store, entity), entity)
-    new = new.withColumn(WIDTH, F.lit(len(entity.fingerprint_columns)))
+    new = new.withColumn(WIDTH, F.lit(len(entity.fingerprint_columns))).withColumn(LOAD, F.lit(f"l{uuid.uuid4().hex}"))
     if entity.partition:
         new = new.withColumn(entity.partition[0], entity.partition_value())
     obs = Observation(f"logged_{entity.table}")
     store.append(
-        new.observe(obs, F.count(F.lit(1)).alias("rows")), "log", entity.table, [WIDTH, *_partition_cols(entity)]
+        new.observe(obs, F.count(F.lit(1)).alias("rows")), "log", entity.table, [WIDTH, LOAD, *_partition_cols(entity)]
     )
     return int(obs.get["rows"])
 
 
-def applied_marker(since) -> str:
-    """Name of the marker saying silver holds every log row stamped at or after ``since``."""
-    return since.isoformat(sep="T").replace(":", "")
+def pending_loads(store, entity: Entity) -> list[str]:
+    """Loads whose log rows are not yet published from silver, from the folder listing only.
+
+    A load that stopped after its log append stays pending, whatever is delivered next.
+    """
+    widths = store.partition_values("log", entity.table, WIDTH)
+    loads = [x for w in widths for x in store.partition_values("log", f"{entity.table}/{WIDTH}={w}", LOAD)]
+    return sorted(x for x in set(loads) if not store.marked("silver", entity.table, x))
 
 
 def read_log(store, entity: Entity) -> DataFrame:
@@ -169,14 +176,14 @@ def recut(entity: Entity, log: DataFrame) -> DataFrame:
     return _cleansed(c, entity, [HASH, LOADED_AT, UPDATED_AT])
 
 
-def update_silver(store, entity: Entity, since, staging_root: str) -> None:
-    """Re-cut every key with log rows stamped at or after ``since`` and replace its silver rows."""
+def update_silver(store, entity: Entity, loads: list[str], staging_root: str) -> None:
+    """Re-cut every key with log rows of ``loads`` and replace its silver rows."""
     log = read_log(store, entity)
     key = list(entity.key)
-    since_lit = F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")
+    added = store.read_append("log", entity.table).where(F.col(LOAD).isin(loads))
     # The affected keys and their re-cut rows feed several steps; keep them for the
     # length of this update (recomputed from lineage if an executor is lost).
-    affected = log.where(F.col(INGESTED_AT) >= since_lit).select(*key).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    affected = added.select(*key).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     fresh = recut(entity, log.join(affected, key, "left_semi")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _replace_silver_rows(store, entity, affected, fresh, staging_root)
@@ -266,6 +273,16 @@ def publish(store, entity: Entity, silver: DataFrame, mask_env: str | None = Non
     return int(obs.get["rows"])
 
 
+def quarantine(store, entity: Entity, refused: DataFrame) -> None:
+    """Append refused rows that the quarantine does not hold yet, so a repeated load adds none."""
+    row = F.sha2(F.to_json(F.struct(*sorted(refused.columns))), 256)
+    stored = store.read_append("quarantine", entity.table)
+    if stored is not None and set(refused.columns) <= set(stored.columns):
+        known = stored.select(row.alias("_row")).distinct()
+        refused = refused.withColumn("_row", row).join(known, "_row", "left_anti").drop("_row")
+    store.append(refused, "quarantine", entity.table)
+
+
 def load_batch(
     store,
     entity: Entity,
@@ -285,24 +302,25 @@ def load_batch(
     rej = rejected(landed, entity)
     report.rejected_rows = seen["rejected"]
     if report.rejected_rows:
-        store.append(rej.withColumnRenamed(REASON, "reason"), "quarantine", entity.table)
+        quarantine(store, entity, rej.withColumnRenamed(REASON, "reason"))
         if on_reject == "fail":
             raise RejectedRowsError(f"{report.rejected_rows} rows of {entity.table} refused; see the quarantine")
     appended = append_to_log(store, entity, landed)
     report.logged_rows = appended
-    marker = applied_marker(since)
-    if appended == 0 and store.marked("silver", entity.table, marker):
-        # A rerun: nothing new was logged and silver already holds this batch.
+    pending = pending_loads(store, entity)
+    if not pending:
+        # Nothing was logged that silver does not hold.
         report.published = store.read("gold", entity.table) is not None
         return report
-    update_silver(store, entity, since, staging_root)
+    update_silver(store, entity, pending, staging_root)
     silver = read_silver(store, entity)
     checks = silver_checks(entity, silver)
     report.failed_checks = [k for k, v in checks.items() if v]
     if not report.failed_checks:
         report.gold_rows = publish(store, entity, silver, mask_env)
         report.published = True
-        store.mark("silver", entity.table, marker)
+        for load in pending:
+            store.mark("silver", entity.table, load)
     return report
 
 

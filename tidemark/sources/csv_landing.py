@@ -45,5 +45,6 @@ def cast_by_name(text: DataFrame, entity: Entity, delivered_at: str | None = Non
 
 
 def write_delivery_csv(df: DataFrame, path: str) -> None:
-    """Write rows as one delivered CSV snapshot folder: header, every column as text, NULL empty."""
-    df.write.mode("errorifexists").option("header", "true").option("escape", '"').csv(path)
+    """Write rows as one delivered CSV snapshot folder: header, every column as text, NULL empty, blanks kept."""
+    blanks = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    df.write.mode("errorifexists").options(header="true", escape='"', **blanks).csv(path)

@@ -26,6 +26,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _GEN = re.compile(r"^g=(\d+)$")
 
@@ -38,8 +39,6 @@ class LayerStore:
         self.root = root.rstrip("/")
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        #: Partition folders this store object wrote, the only ones it may remove.
-        self._written_partitions: set[str] = set()
 
     # -- paths -----------------------------------------------------------------
     def path(self, layer: str, table: str) -> str:
@@ -125,8 +124,12 @@ class LayerStore:
 
     # -- partitioned tables rewritten partition by partition ---------------------
     def read_partitioned(self, layer: str, table: str) -> DataFrame | None:
+        """The table, or None before the first write; a table that has only a NULL partition reads it as int."""
         path = self.path(layer, table)
-        return self.spark.read.parquet(path) if self._children(path) else None
+        if not any("=" in name for name in self._children(path)):
+            return None
+        df = self.spark.read.parquet(path)
+        return df.withColumns({f.name: F.col(f.name).cast("int") for f in df.schema if f.dataType.typeName() == "void"})
 
     def replace_partitions(
         self,
@@ -142,38 +145,27 @@ class LayerStore:
         ``df`` holds the complete new content of the touched partitions. It is
         first staged (it usually reads the table it replaces), then written with
         dynamic partition overwrite, which leaves every other partition as it
-        is. A touched partition left without rows is removed, when this store
-        wrote it itself; it cannot be overwritten with nothing.
+        is. A touched partition left without rows is overwritten with an empty file.
         """
         stage = f"{staging_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").partitionBy(partition_col).parquet(stage)
-        staged = self.spark.read.parquet(stage)
         target = self.path(layer, table)
-        present = {self._partition_value(n, partition_col) for n in self._children(stage)}
+        present = {name for name in self._children(stage) if name.startswith(f"{partition_col}=")}
         if present:
             (
-                staged.write.mode("overwrite")
+                self.spark.read.schema(df.schema)
+                .parquet(stage)
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(partition_col)
                 .parquet(target)
             )
-        for name in self._children(stage):
-            self._written_partitions.add(f"{target}/{name}")
         for value in touched:
             name = self._partition_name(partition_col, value)
-            if self._partition_value(name, partition_col) in present:
-                continue
-            folder = f"{target}/{name}"
-            if folder in self._written_partitions and self._exists(folder):
-                fs, p = self._fs_path(folder)
-                fs.delete(p, True)
-            elif self._exists(folder):
-                raise RuntimeError(f"partition {folder} was emptied but was not written by this load")
+            if name not in present and self._exists(f"{target}/{name}"):
+                empty = self.spark.createDataFrame([], df.drop(partition_col).schema)
+                empty.write.mode("overwrite").parquet(f"{target}/{name}")
 
     @staticmethod
     def _partition_name(col: str, value: object) -> str:
         return f"{col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
-
-    @staticmethod
-    def _partition_value(name: str, col: str) -> str:
-        return name[len(col) + 1 :] if name.startswith(col + "=") else name
