@@ -15,8 +15,8 @@ from tidemark.session import shared_dir
 #: kind, pattern, group that holds the value, least length of that group; in the order that breaks ties.
 KINDS = (
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    ("access", r"(AKIA[A-Z0-9]+)", 1, 20),
-    ("hex", r"([0-9a-f]+)", 1, 24),
+    ("access", r"(AKIA[A-Z0-9]{16,})", 1, 20),
+    ("hex", r"([0-9a-f]{24,})", 1, 24),
 )
 #: A quick test that any text with a match passes.
 _HINTS = {"assign": r"(?i)passw|secret|token|api_?key", "access": "AKIA", "hex": "[0-9a-f]{24}"}

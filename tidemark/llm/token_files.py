@@ -22,7 +22,7 @@ from tidemark.llm.words import flat_bytes, span_codes, text_slices
 RULES, LEAST, ROUNDS = 4096, 8, 5
 _KNOWN_SPANS = 1_000_000
 _SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
-_BLOCK_SCHEMA = "part int, block int, ids array<long>, lengths array<int>, tokens long, first_symbol int, rules binary, spans binary, symbols binary"
+_BLOCK_SCHEMA = "part int, before long, ids array<long>, lengths array<int>, tokens long, first_symbol int, rules binary, spans binary, symbols binary"
 
 
 class SpanEncoder:
@@ -146,13 +146,15 @@ def _encode_blocks(tokenizer_file: str, end_id: int):
         encoder = SpanEncoder(tokenizer_file)
         first_symbol = encoder.tokenizer.get_vocab_size()
         names = [x.split()[0] for x in _BLOCK_SCHEMA.split(", ")]
-        for block, batch in enumerate(text_slices(batches, max_bytes=1 << 22)):
+        before = 0
+        for batch in text_slices(batches, max_bytes=1 << 22):
             ids, lengths = encoder.encode(*flat_bytes(batch.column("text")), end_id)
             symbols, rules, spans = compress(ids, first_symbol)
             packed = [x.astype("<u4").tobytes() for x in (rules, spans, symbols)]
-            row = [TaskContext.get().partitionId(), block, batch.column("id").to_pylist(), lengths.tolist(), len(ids), first_symbol, *packed]
-            kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int64(), pa.int32(), *[pa.binary()] * 3]
+            row = [TaskContext.get().partitionId(), before, batch.column("id").to_pylist(), lengths.tolist(), len(ids), first_symbol, *packed]
+            kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int64(), pa.int32(), *[pa.binary()] * 3]
             yield pa.record_batch([pa.array([x], kind) for x, kind in zip(row, kinds, strict=True)], names)
+            before += len(ids)
 
     return run
 
@@ -188,6 +190,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``token_ids`` holds the ids as little-endian unsigned 32-bit integers.
     """
     blocks = spark.read.schema(_BLOCK_SCHEMA).parquet(path)
-    order = Window.orderBy("part", "block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.select("part", "block", F.coalesce(F.sum("tokens").over(order), F.lit(0)).alias("start"))
-    return blocks.join(starts, ["part", "block"]).mapInArrow(_decode_blocks, "id long, start long, n_tokens long, token_ids binary")
+    # one row per written part, so small at any size
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = blocks.groupBy("part").agg(F.sum("tokens").alias("tokens"))
+    parts = parts.select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("start"))
+    placed = blocks.join(F.broadcast(parts), "part").withColumn("start", F.col("start") + F.col("before"))
+    return placed.mapInArrow(_decode_blocks, "id long, start long, n_tokens long, token_ids binary")
