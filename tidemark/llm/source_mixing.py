@@ -7,10 +7,10 @@ cell's weight per document. Everything is DataFrame operations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import shared_dir
+from tidemark.session import new_run_dir, shared_dir
 
 
 def flattened_targets(cells: DataFrame, dimension: str, power: float) -> DataFrame:
@@ -27,23 +27,26 @@ def fit_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: floa
     any other; values without a target get weight 0. Stops when no share is off by more than ``tolerance``
     of its target, or after ``rounds`` rounds if the targets contradict each other.
     """
-    shared_dir(cells.sparkSession)
-    fitted = cells.withColumn("weight", F.col("mass").cast("double")).checkpoint()
-    for _ in range(rounds):
+    spark = cells.sparkSession
+    folder = new_run_dir(spark, "mixing")
+    fitted = cells.withColumn("weight", F.col("mass").cast("double"))
+    for dimension, target in targets.items():
+        target = target.select(F.col(dimension).alias("value"), F.col("target").alias(f"to_{dimension}"))
+        fitted = fitted.join(target, F.col(dimension).eqNullSafe(F.col("value")), "left").drop("value")
+    for number in range(rounds):
         off = []
-        for dimension, target in targets.items():
-            sums = fitted.groupBy(dimension).agg(F.sum("weight").alias("sum"))
-            factor = sums.join(target.withColumnRenamed(dimension, "value"), F.col(dimension).eqNullSafe(F.col("value")), "left")
-            factor = factor.select(F.col(dimension).alias("value"), F.coalesce(F.when(F.col("sum") > 0, F.col("target") / F.col("sum")), F.lit(0.0)).alias("factor"))
-            fitted = fitted.join(factor, F.col(dimension).eqNullSafe(F.col("value"))).drop("value")
-            fitted = fitted.withColumn("weight", F.col("weight") * F.col("factor")).withColumnRenamed("factor", f"by_{dimension}")
+        for dimension in targets:
+            # only cells meet here, one row for all documents of a combination
+            total = F.sum("weight").over(Window.partitionBy(dimension))
+            factor = F.coalesce(F.when(total > 0, F.col(f"to_{dimension}") / total), F.lit(0.0))
+            fitted = fitted.withColumn(f"by_{dimension}", factor).withColumn("weight", F.col("weight") * F.col(f"by_{dimension}"))
             off.append(F.max(F.when(F.col("weight") > 0, F.abs(F.col(f"by_{dimension}") - 1))))
-        fitted = fitted.checkpoint()
-        worst = fitted.agg(F.greatest(*off, F.lit(0.0)).alias("off")).first()["off"]
-        fitted = fitted.drop(*(f"by_{dimension}" for dimension in targets))
-        if worst is None or worst <= tolerance:
+        seen = Observation()
+        fitted.observe(seen, F.greatest(*off, F.lit(0.0)).alias("off")).drop(*(f"by_{dimension}" for dimension in targets)).write.parquet(f"{folder}/{number}")
+        fitted = spark.read.parquet(f"{folder}/{number}")
+        if seen.get["off"] <= tolerance:
             break
-    return fitted
+    return fitted.drop(*(f"to_{dimension}" for dimension in targets))
 
 
 def sample_mixture(docs: DataFrame, dimensions: dict[str, Column], id_col: str = "doc_id", mass: Column | None = None, power: float = 0.7, seed: int = 11) -> DataFrame:
@@ -56,6 +59,7 @@ def sample_mixture(docs: DataFrame, dimensions: dict[str, Column], id_col: str =
     rows with the same id are kept or left out together. NULL dimension values form a group of their own,
     NULL or negative mass counts as 0, and an empty table stays empty.
     """
+    shared_dir(docs.sparkSession)
     names = {f"mix_{name}": column for name, column in dimensions.items()}
     amount = F.lit(1.0) if mass is None else F.greatest(F.coalesce(mass.cast("double"), F.lit(0.0)), F.lit(0.0))
     cells = docs.select(*(column.alias(name) for name, column in names.items()), amount.alias("mass"))
