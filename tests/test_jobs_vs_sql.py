@@ -1,9 +1,11 @@
 """Every job that has DuckDB reference SQL returns exactly the rows the SQL states."""
 
+import math
+
 import pytest
 
 from tests.oracle import diff, duck_rows
-from tidemark.plans import capture_jobs, history_jobs, quality_jobs, reference_jobs
+from tidemark.plans import capture_jobs, history_jobs, quality_jobs, reference_jobs, sales_jobs
 
 PAIRS = [
     (capture_jobs.product_row_hashes, capture_jobs.PRODUCT_ROW_HASHES_SQL),
@@ -38,6 +40,10 @@ PAIRS = [
     (capture_jobs.load_reconciliation, capture_jobs.LOAD_RECONCILIATION_SQL),
     (reference_jobs.calendar_extension, reference_jobs.CALENDAR_EXTENSION_SQL),
     (reference_jobs.rates_roll_forward, reference_jobs.RATES_ROLL_FORWARD_SQL),
+    (sales_jobs.publish_sales, sales_jobs.SALES_LINES_SQL),
+    (sales_jobs.order_values_local, sales_jobs.ORDER_VALUES_LOCAL_SQL),
+    (sales_jobs.order_ship_to, sales_jobs.ORDER_SHIP_TO_SQL),
+    (sales_jobs.reference_integrity, sales_jobs.REFERENCE_INTEGRITY_SQL),
 ]
 
 
@@ -63,3 +69,16 @@ def test_approx_key_counts_within_five_percent(spark, data_root, which):
     assert set(got) == set(exact)
     for k, n in exact.items():
         assert abs(got[k] - n) <= 0.05 * n, (k, got[k], n)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_revenue_rollup_equals_reference_sql(spark, data_root, which):
+    base = f"{data_root}/{which}"
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in sales_jobs.revenue_rollup(spark, base).collect()}
+    expected = {r[:4]: r[4:] for r in duck_rows(base, sales_jobs.REVENUE_ROLLUP_SQL)}
+    assert got.keys() == expected.keys()
+    for group, values in expected.items():
+        assert got[group][:2] == values[:2]
+        # sums of doubles depend on the order of the rows in their last digits
+        for a, b in zip(got[group][2:], values[2:], strict=True):
+            assert a == b or math.isclose(a, b, rel_tol=1e-12), group

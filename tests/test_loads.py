@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from tidemark.entities import CUSTOMERS, ORDERS
+from tidemark.entities import CUSTOMERS, ORDERS, PRODUCTS
+from tidemark.operators.capture import conform
 from tidemark.plans import history_jobs, load_jobs, privacy_jobs
 from tidemark.plans.loads import load_batch, read_log, read_silver
 from tidemark.sources.snapshots import delivery, delivery_times, read_entity
@@ -100,3 +101,14 @@ def test_quarantine_holds_a_refused_row_once(spark):
     for _ in range(2):
         load_batch(store, ORDERS, batch, staging, on_reject="quarantine")
     assert store.read_append("quarantine", ORDERS.table).count() == 1
+
+
+def test_rows_that_share_a_fingerprint_give_one_version(spark):
+    schema = "ProductKey long, ProductCode string, ProductName string, delivered_at string"
+    # made up: both rows read "a||b||c" once their columns are joined
+    rows = [(1, "a||b", "c", "2025-01-06 06:00:00"), (1, "a", "b||c", "2025-01-06 06:00:00")]
+    found = spark.createDataFrame(rows, schema).withColumn("delivered_at", F.col("delivered_at").cast("timestamp_ntz"))
+    batch = conform(found, PRODUCTS)
+    store, staging = load_jobs.open_store(spark, "test-collision")
+    report = load_batch(store, PRODUCTS, batch, staging)
+    assert (report.logged_rows, report.gold_rows, report.published) == (1, 1, True)

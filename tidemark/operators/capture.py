@@ -89,13 +89,17 @@ def with_fingerprint(df: DataFrame, entity: Entity, name: str = HASH) -> DataFra
 
 
 def log_candidates(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Collapse fingerprinted rows to one per distinct row, stamped with its earliest delivery.
+    """Collapse fingerprinted rows to one per key and fingerprint, stamped with its earliest delivery.
 
-    Exact repeats, within a delivery or across the batch, collapse in the
-    map-side partial aggregation before any shuffle.
+    Repeats, within a delivery or across the batch, collapse in the map-side partial
+    aggregation before any shuffle. Should different rows share a fingerprint, the one
+    delivered first stands for all of them, of several the least.
     """
-    group = entity.columns + [HASH]
-    return rows.groupBy(*group).agg(F.min(DELIVERED_AT).alias(INGESTED_AT)).select(*group, INGESTED_AT)
+    group = [*entity.key, HASH]
+    row = F.struct(DELIVERED_AT, *(c for c in entity.columns if c not in entity.key))
+    first = rows.groupBy(*group).agg(F.min(row).alias("_first"))
+    values = [F.col(c) if c in entity.key else F.col(f"_first.{c}").alias(c) for c in entity.columns]
+    return first.select(*values, HASH, F.col(f"_first.{DELIVERED_AT}").alias(INGESTED_AT))
 
 
 def unseen(candidates: DataFrame, log: DataFrame | None, entity: Entity) -> DataFrame:
