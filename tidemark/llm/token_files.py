@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,12 @@ class SpanEncoder:
         return np.flatnonzero(cut)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_file: str) -> SpanEncoder:
+    """One encoder per Python process, so that later tasks find the tokenizer loaded and common spans known."""
+    return SpanEncoder(tokenizer_file)
+
+
 def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs: (symbols, rules as pairs, ids that each rule stands for)."""
     seq, rules, spans = ids.astype(np.int64), [np.zeros((0, 2), np.int64)], np.zeros(0, np.int64)
@@ -143,7 +150,7 @@ def decode_range(start: int, stop: int, first_symbol: int, rules: np.ndarray, sp
 
 def _encode_blocks(tokenizer_file: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SpanEncoder(tokenizer_file)
+        encoder = shared_encoder(tokenizer_file)
         first_symbol = encoder.tokenizer.get_vocab_size()
         names = [x.split()[0] for x in _BLOCK_SCHEMA.split(", ")]
         before = 0
