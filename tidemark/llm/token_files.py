@@ -10,9 +10,11 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,10 +24,17 @@ from tidemark.llm.words import flat_bytes, span_codes, text_slices
 #: Rules of one round, least uses of a rule, and the greatest number of rounds.
 RULES, LEAST, ROUNDS = 4096, 8, 5
 _KNOWN_SPANS = 1_000_000
+#: New spans that are encoded as one text.
+_JOINED = 1024
 _SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 _BLOCK_SCHEMA = "part int, before long, ids array<long>, lengths array<int>, tokens long, first_symbol int, rules binary, spans binary, symbols binary"
 
 
+def run_starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins in a sorted array."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+
+
 class SpanEncoder:
     """Encodes texts by their distinct spans: white space and the characters up to the next white space.
 
@@ -39,38 +48,57 @@ class SpanEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        # a piece has one character per byte
+        self.widths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for piece, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            self.widths[number] = len(piece)
         self._forget()
 
     def _forget(self) -> None:
         self.slots: dict[int, int] = {}
-        self.ids, self.lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        self.ids, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def encode(self, flat: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts with ``end_id`` after each, and the number of ids of each text."""
         starts = self._starts(flat, offsets)
-        codes, first, place = np.unique(span_codes(flat, starts), return_index=True, return_inverse=True)
+        codes = span_codes(flat, starts)
+        order = np.argsort(codes)
+        codes = codes[order]
+        edge = run_starts(codes)
         if len(self.slots) > _KNOWN_SPANS:
             self._forget()
-        keys = codes.tolist()
+        keys = codes[edge].tolist()
         new = [i for i, key in enumerate(keys) if key not in self.slots]
         if new:
-            ends = np.append(starts[1:], len(flat))
-            data = flat.tobytes()
-            spans = [data[starts[first[i]] : ends[first[i]]].decode("utf-8", "replace") for i in new]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(spans, add_special_tokens=False)]
+            first = order[edge[new]]
+            begin, end = starts[first], np.append(starts[1:], len(flat))[first]
+            # after a character that is surely no white space, a span that begins with white space can be joined
+            alone = ~_SPACE[flat[begin]] | _SPACE[flat[end - 1]] | (flat[end - 1] >= 128)
+            by_kind = np.argsort(alone, kind="stable")
+            found, lengths = self._encode_spans(flat.tobytes(), begin[by_kind], end[by_kind], int((~alone).sum()))
             known = len(self.slots)
-            self.slots.update((keys[i], known + k) for k, i in enumerate(new))
-            self.lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
-            self.ids.append(np.fromiter((x for ids in found for x in ids), np.int32, int(self.lengths[-1].sum())))
-            self.ids, self.lengths = [np.concatenate(self.ids)], [np.concatenate(self.lengths)]
-        slot = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[place]
-        lengths = self.lengths[0]
-        length, begin = lengths[slot], (np.cumsum(lengths) - lengths)[slot]
+            self.slots.update(zip((keys[new[i]] for i in by_kind.tolist()), range(known, known + len(new)), strict=True))
+            self.ids, self.lengths = np.append(self.ids, found), np.append(self.lengths, lengths)
+        slot = np.empty(len(codes), np.int64)
+        slot[order] = np.repeat(np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys)), np.diff(edge, append=len(codes)))
+        length, begin = self.lengths[slot], (np.cumsum(self.lengths) - self.lengths)[slot]
         done = np.append(0, np.cumsum(length))
-        ids = self.ids[0][np.repeat(begin - done[:-1], length) + np.arange(done[-1])]
+        ids = self.ids[np.repeat(begin - done[:-1], length) + np.arange(done[-1])]
         at = done[np.searchsorted(starts, offsets)]
         return np.insert(ids, at[1:], end_id), np.diff(at) + 1
 
+    def _encode_spans(self, data: bytes, begin: np.ndarray, end: np.ndarray, joined: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all spans and their number per span; the first ``joined`` spans are encoded many at a time."""
+        spans = [data[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+        texts = [b"".join(spans[i : min(i + _JOINED, joined)]) for i in range(0, joined, _JOINED)] + spans[joined:]
+        found = self.tokenizer.encode_batch_fast([text.decode("utf-8", "replace") for text in texts], add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.int32)
+        reached, wanted = np.cumsum(self.widths[ids]), np.cumsum(end - begin)
+        last = np.searchsorted(reached, wanted)
+        if not len(ids) or reached[-1] != wanted[-1] or (reached[last] != wanted).any():
+            raise ValueError("the tokenizer file does not split texts into pieces of their bytes")
+        return ids, np.diff(last, prepend=-1)
+
     @staticmethod
     def _starts(flat: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Text starts, and white space after a character that is surely none itself."""
@@ -96,23 +124,24 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
     for _ in range(ROUNDS):
         pairs = (seq[:-1] << 32) | seq[1:]
         ordered = np.sort(pairs)
-        edge = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, np.int64)
-        uses = np.diff(np.append(edge, len(ordered)))
+        edge = run_starts(ordered)
+        uses = np.diff(edge, append=len(ordered))
         top = np.argsort(-uses, kind="stable")[:RULES]
         top = top[uses[top] >= LEAST]
         if not len(top):
             break
         chosen = np.sort(ordered[edge[top]])
         weight = uses[np.searchsorted(ordered[edge], chosen)]
-        rule = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        gain = np.where(chosen[rule] == pairs, weight[rule], 0)
+        # pairs that are not chosen get the number after the last rule, which gains nothing
+        rule = pc.index_in(pa.array(pairs), value_set=pa.array(chosen)).fill_null(len(chosen)).to_numpy()
+        gain = np.append(weight, 0)[rule]
         # of overlapping pairs the more frequent one is replaced, of equal ones the left one
         take = gain > 0
         take[1:] &= gain[1:] > gain[:-1]
         take[:-1] &= gain[:-1] >= gain[1:]
         used = np.bincount(rule[take], minlength=len(chosen))
         kept = used >= LEAST // 2
-        take &= kept[rule]
+        take &= np.append(kept, False)[rule]
         if not kept.any():
             break
         name = np.cumsum(kept) - 1 + first_symbol + len(spans)
