@@ -14,6 +14,8 @@ from tidemark.session import new_run_dir
 
 #: How far mixing keeps present shares: 1 keeps them, 0 makes all values equal.
 MIX_POWER = 0.9
+#: Share of all characters that mixing keeps.
+MIX_SHARE = 0.9
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics reach flattened shares of characters."""
     dimensions = {"source": F.col("source"), "lang": F.col("lang"), "topic": jobs.content_kind()}
-    mixed = source_mixing.sample_mixture(docs, dimensions, mass=F.char_length("text"), power=MIX_POWER)
+    mixed = source_mixing.sample_mixture(docs, dimensions, mass=F.char_length("text"), power=MIX_POWER, share=MIX_SHARE)
     return mixed.where("mix_kept").select(docs.columns)
 
 

@@ -54,6 +54,17 @@ def test_mixing_reaches_targets(spark):
     assert source_mixing.sample_mixture(docs.limit(0), {"lang": F.col("lang")}).count() == 0
 
 
+def test_a_rare_cell_does_not_thin_out_the_others(spark):
+    rows = [(i, "big" if i % 10 else "small", 1000) for i in range(5000)]
+    for more in ([], [(5000, "new", 1)]):
+        docs = spark.createDataFrame(rows + more, "doc_id long, source string, size int")
+        out = source_mixing.sample_mixture(docs, {"source": F.col("source")}, mass=F.col("size"), share=0.8)
+        chance = {r.source: r.p for r in out.groupBy("source").agg(F.max("mix_probability").alias("p")).collect()}
+        assert chance["small"] == 1 and chance.get("new", 1) == 1
+        assert chance["big"] == pytest.approx((0.8 * 5000 - 500) / 4500, rel=1e-3)
+    assert source_mixing.sample_mixture(docs, {"source": F.col("source")}, share=1.0).where("mix_kept").count() == 5001
+
+
 def test_components_of_a_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     assert {(r.node, r.component) for r in connected_components(chain).collect()} == {(i, 0) for i in range(61)} | {(100, 100), (101, 100)}
