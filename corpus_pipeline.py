@@ -19,9 +19,14 @@ MIX_SHARE = 0.9
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Leave out documents of no language: without text or without any letter."""
+    """Leave out documents without any letter, and fill in missing languages where the prediction is clear.
+
+    The documents that have a language are what is learned from; if none has one, all stay without.
+    """
+    docs = docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.predict(docs, language.train(docs), keep=docs.columns)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    clear = F.when((F.col("lang_pred") != language.UNKNOWN) & ~F.col("ambiguous"), F.col("lang_pred"))
+    return found.withColumn("lang", F.coalesce("lang", clear)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import contamination, jobs, language, language_model, parity_join, piece_counts, secret_scan, token_files
 from tidemark.llm.words import find_words, flat_bytes
 
@@ -102,6 +104,15 @@ def test_contamination(spark, docs, empty):
     assert contamination.find_contamination(empty, benchmark).count() == 0
 
 
+def test_missing_languages_are_filled_in(spark, small_dir):
+    known = spark.read.parquet(f"{small_dir}/documents.parquet").where("text rlike '[a-z]'")
+    unlabelled = known.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.identify_language(spark, unlabelled, small_dir).count() == known.count()
+    hidden = known.withColumn("truth", F.col("lang")).withColumn("lang", F.when(F.col("doc_id") % 4 != 0, F.col("lang")))
+    filled = corpus_pipeline.identify_language(spark, hidden, small_dir).where("doc_id % 4 = 0 and truth is not null")
+    assert filled.where("lang = truth").count() > 0.9 * filled.count() > 0
+
+
 def test_language(docs, empty, spark, small_dir):
     known = spark.read.parquet(f"{small_dir}/documents.parquet")
     model = language.train(known.where("doc_id % 2 = 0"))
