@@ -60,6 +60,17 @@ def test_jaccard_groups(docs, ngram, similar):
     assert got == {i: (len(sets[i]), component[i]) for i in range(len(TEXTS))}
 
 
+def test_names_of_added_tokens(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(jobs.tokenizer_path())
+    texts = ["a b", "a <|endoftext|> b", "", "c<|endoftext|>", None, "<|endof", "text|> d\n e", "<|endoftext|><|endoftext|>"]
+    token_files.write_token_files(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), f"{tmp_path}/t", jobs.tokenizer_path())
+    got = [np.frombuffer(r.token_ids, "<u4").tolist() for r in token_files.read_token_files(spark, f"{tmp_path}/t").orderBy("id").collect()]
+    assert got == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
+    assert 50256 in got[1]
+
+
 def test_token_files_round_trip(spark, docs, empty, tmp_path):
     from tokenizers import Tokenizer
 

@@ -8,6 +8,7 @@ of a block is decoded from the few symbols that cover it. Files are Parquet, wri
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -39,7 +40,8 @@ class SpanEncoder:
     """Encodes texts by their distinct spans: white space and the characters up to the next white space.
 
     Byte-level splitting never joins a character with white space after it, so a text's ids are those of
-    its spans. Each distinct span is encoded once and remembered, up to a fixed number of spans.
+    its spans. Each distinct span is encoded once and remembered, up to a fixed number of spans. Texts that
+    contain the name of an added token are encoded whole, because such names are cut out before splitting.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -47,7 +49,8 @@ class SpanEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        names = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile(b"|".join(map(re.escape, names))) if names else None
         # a piece has one character per byte
         self.widths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for piece, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
@@ -60,6 +63,29 @@ class SpanEncoder:
 
     def encode(self, flat: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts with ``end_id`` after each, and the number of ids of each text."""
+        whole = self._with_added_tokens(flat, offsets)
+        if not len(whole):
+            ids, at = self._encode_by_spans(flat, offsets)
+            return np.insert(ids, at[1:], end_id), np.diff(at) + 1
+        texts = [flat[offsets[i] : offsets[i + 1]].tobytes().decode("utf-8", "replace") for i in whole]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        size = np.diff(offsets)
+        by_spans = np.ones(len(size), bool)
+        by_spans[whole] = False
+        ids, at = self._encode_by_spans(flat[np.repeat(by_spans, size)], np.append(0, np.cumsum(size * by_spans)))
+        ids = np.insert(ids, np.repeat(at[whole], [len(x) for x in found]), np.fromiter(chain.from_iterable(found), np.int32))
+        lengths = np.diff(at)
+        lengths[whole] = [len(x) for x in found]
+        return np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
+
+    def _with_added_tokens(self, flat: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Numbers of the texts in which the name of an added token may occur."""
+        spans = [match.span() for match in self.added.finditer(flat.tobytes())] if self.added else []
+        # a match across the end of a text can hide one in the next text, so both count
+        return np.unique(np.searchsorted(offsets, np.array([(a, b - 1) for a, b in spans], np.int64).ravel(), side="right") - 1)
+
+    def _encode_by_spans(self, flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, and where each text begins and the last one ends among them."""
         starts = self._starts(flat, offsets)
         codes = span_codes(flat, starts)
         order = np.argsort(codes)
@@ -84,8 +110,7 @@ class SpanEncoder:
         length, begin = self.lengths[slot], (np.cumsum(self.lengths) - self.lengths)[slot]
         done = np.append(0, np.cumsum(length))
         ids = self.ids[np.repeat(begin - done[:-1], length) + np.arange(done[-1])]
-        at = done[np.searchsorted(starts, offsets)]
-        return np.insert(ids, at[1:], end_id), np.diff(at) + 1
+        return ids, done[np.searchsorted(starts, offsets)]
 
     def _encode_spans(self, data: bytes, begin: np.ndarray, end: np.ndarray, joined: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all spans and their number per span; the first ``joined`` spans are encoded many at a time."""
@@ -211,7 +236,8 @@ def _decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 0) -> None:
     """Tokenise every text, append ``end_id``, and write the ids to ``path`` in ascending id order.
 
-    NULL and empty texts have the end id only. Names of special tokens inside a text are ordinary text.
+    NULL and empty texts have the end id only. The name of an added token inside a text becomes that token,
+    as the tokenizer has it by default.
     Repeated ids stay separate texts; NULL ids come first. Further columns are ignored, and an empty
     table writes files without blocks. Texts are sorted by range, so only one text must fit in memory.
     """
