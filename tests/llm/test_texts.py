@@ -146,8 +146,9 @@ def test_piece_counts(docs):
         return count
 
     for row in piece_counts.count_tokens(docs, jobs.tokenizer_path()).collect():
-        found = Counter(re.findall(rb"[^\x20\x09-\x0d]+", (TEXTS[row.doc_id] or "").encode()))
-        assert (row.n_words, row.n_pieces) == (sum(found.values()), sum(n * greedy(w) for w, n in found.items()))
+        text = (TEXTS[row.doc_id] or "").encode()
+        spans = Counter(re.findall(rb" ?[^\x20\x09-\x0d]+|[\x20\x09-\x0d]+(?= [^\x20\x09-\x0d])|[\x20\x09-\x0d]+", text))
+        assert (row.n_words, row.n_pieces) == (len(re.findall(rb"[^\x20\x09-\x0d]+", text)), sum(n * greedy(span) for span, n in spans.items()))
 
 
 def test_scores(docs, empty):

@@ -1,4 +1,7 @@
-"""Token counts by greedy longest match, in one pass over each distinct word.
+"""Token counts by greedy longest match, in one pass over each distinct word and stretch of white space.
+
+Pieces that begin a word hold the space before it, so a word is matched together with that space. All other
+white space, such as line breaks and indentation, is matched by itself.
 
 The vocabulary is a trie over bytes. Where a word leaves the trie, a failure link leads to the node of
 what is left after the pieces that are certain by then, and the number of those pieces is stored with the
@@ -17,12 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import SPACED, find_words, flat_bytes, text_slices
-
-
-#: Byte values that tell capital letters from small ones.
-_CASED = SPACED.copy()
-_CASED[65:91] = SPACED[97:123] ^ np.uint64(0x5555AAAA5555AAAA)
+from tidemark.llm.words import Words, find_words, flat_bytes, span_codes, text_slices
 
 
 class PieceAutomaton(NamedTuple):
@@ -101,24 +99,36 @@ def count_pieces(automaton: PieceAutomaton, flat: np.ndarray, starts: np.ndarray
     return out
 
 
+def piece_spans(flat: np.ndarray, offsets: np.ndarray, words: Words) -> np.ndarray:
+    """Starts of the spans that are matched: words with a space before them, and the other white space between."""
+    begins = np.zeros(len(flat) + 1, bool)
+    begins[offsets] = True
+    spaced = ~begins[words.start]
+    spaced[spaced] = flat[words.start[spaced] - 1] == 32
+    begins[words.start - spaced] = True
+    begins[words.end] = True
+    return np.flatnonzero(begins[:-1])
+
+
 def _count_texts(automaton: PieceAutomaton):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             flat, offsets = flat_bytes(batch.column("text"))
-            found = find_words(flat, offsets, _CASED)
-            _, first, place = np.unique(found.code, return_index=True, return_inverse=True)
-            pieces = count_pieces(automaton, flat, found.start[first], found.end[first])[place]
-            total = np.append(0, np.cumsum(pieces))[found.bounds]
+            found = find_words(flat, offsets)
+            starts = piece_spans(flat, offsets, found)
+            _, first, place = np.unique(span_codes(flat, starts), return_index=True, return_inverse=True)
+            pieces = count_pieces(automaton, flat, starts[first], np.append(starts[1:], len(flat))[first])[place]
+            total = np.append(0, np.cumsum(pieces))[np.searchsorted(starts, offsets)]
             yield pa.record_batch([batch.column("id"), pa.array(np.diff(found.bounds)), pa.array(np.diff(total))], ["id", "n_words", "n_pieces"])
 
     return run
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``n_words`` and ``n_pieces`` of every text, by greedy longest match within words.
+    """``id_col``, ``n_words`` and ``n_pieces`` of every text, by greedy longest match.
 
-    Words are runs of non-white-space; white space is not counted. NULL, empty and blank texts have no
-    words. Repeated and NULL ids are kept as they are, further columns are ignored.
+    Words are runs of non-white-space. Pieces are matched within a word and the space before it, and within
+    the white space left between. NULL, empty and blank texts have no words, NULL and empty ones no pieces. Repeated and NULL ids are kept as they are, further columns are ignored.
     """
     automaton = build_automaton(byte_pieces(tokenizer_file))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
