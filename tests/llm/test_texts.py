@@ -115,6 +115,16 @@ def test_contamination(spark, docs, empty):
     assert contamination.find_contamination(empty, benchmark).count() == 0
 
 
+def test_contamination_in_parts(spark, monkeypatch):
+    items = [(i, " ".join(BASE[i * 7 : i * 7 + 20])) for i in range(12)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    text = " ".join(BASE[:50] + ["new"] + BASE[70:])
+    docs = spark.createDataFrame([(1, text), (1, text), (1, "clean"), (None, text), (None, "clean"), (2, None)], "doc_id long, text string")
+    whole = sorted(map(repr, contamination.find_contamination(docs, benchmark).collect()))
+    monkeypatch.setattr(contamination, "PASS_WORDS", 100)
+    assert sorted(map(repr, contamination.find_contamination(docs, benchmark).collect())) == whole and len(whole) == 6
+
+
 def test_missing_languages_are_filled_in(spark, small_dir):
     known = spark.read.parquet(f"{small_dir}/documents.parquet").where("text rlike '[a-z]'")
     unlabelled = known.withColumn("lang", F.lit(None).cast("string"))
@@ -163,6 +173,17 @@ def test_scores(docs, empty):
     assert language_model.score_texts(empty, empty["doc_id"] > 0).count() == 0
 
 
+def test_scores_of_repeated_and_null_ids(spark, monkeypatch):
+    texts = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, "g a g")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    known = []
+    for frequent in (language_model.FREQUENT, 3):
+        monkeypatch.setattr(language_model, "FREQUENT", frequent)
+        rows = language_model.score_texts(docs, F.lit(False)).collect()
+        known.append(sorted((r.doc_id or -1, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in rows))
+    assert known[0] == known[1] and all(n == seen for _, n, seen, _ in known[0])
+
+
 def test_secrets(spark):
     # Credentials are made up for this test.
     copied, own = "AKIA" + "EXAMPLE0" * 2, "0123456789abcdef" * 2

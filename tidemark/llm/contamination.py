@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.words import ALPHANUMERIC, U64, find_words, flat_bytes, ngram_codes, text_slices
+from tidemark.session import new_run_dir
 
 #: Benchmark words searched for in one pass over the texts; this bounds what a task holds of the benchmark.
 PASS_WORDS = 4_000_000
@@ -126,15 +127,47 @@ def _hits(tables: list[Patterns]):
     return run
 
 
-def _passes(benchmark: DataFrame, id_col: str, text_col: str, window: int) -> Iterator[list[Patterns]]:
-    items, size = [], 0
-    for item, text in benchmark.select(F.col(id_col).cast("string"), text_col).toLocalIterator():
-        items.append((item, text))
-        size += len(text or "") // 4
-        if size >= PASS_WORDS:
-            yield build_patterns(items, window)
-            items, size = [], 0
-    yield build_patterns(items, window)
+def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the spans of each text that overlap or touch."""
+    for batch in batches:
+        lists = batch.column("spans")
+        shift = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()) << 32
+        spans = lists.flatten()
+        start, stop = (spans.field(i).to_numpy() + shift for i in range(2))
+        order = np.argsort(start)
+        start, reach = start[order], np.maximum.accumulate(stop[order])
+        first = np.append(True, start[1:] > reach[:-1])[: len(start)]
+        start, stop = start[first], reach[np.append(first[1:], True)[: len(first)]]
+        ends = pa.array(np.searchsorted(start, np.arange(len(lists) + 1) << 32).astype(np.int32))
+        both = pa.StructArray.from_arrays([pa.array((x & 0xFFFFFFFF).astype(np.int32)) for x in (start, stop)], ["start", "stop"])
+        columns = {name: batch.column(name) for name in batch.schema.names} | {"spans": pa.ListArray.from_arrays(ends, both)}
+        yield pa.record_batch(list(columns.values()), list(columns))
+
+
+def _patterns(items: DataFrame, window: int) -> list[Patterns]:
+    table = items.select("item", "text").toArrow()
+    return build_patterns(list(zip(table.column("item").to_pylist(), table.column("text").to_pylist(), strict=True)), window)
+
+
+def _search_by_pass(texts: DataFrame, items: DataFrame, window: int, passes: int) -> DataFrame:
+    """Hits of all items, searched for part by part; only one part's tables exist at a time."""
+    spark = texts.sparkSession
+    folder = new_run_dir(spark, "contamination")
+    items.withColumn("pass", F.pmod(F.xxhash64("item", "text"), F.lit(passes))).write.partitionBy("pass").parquet(f"{folder}/items")
+    items = spark.read.schema("item string, text string, pass int").parquet(f"{folder}/items")
+    # ids may repeat or be NULL, so every text gets a number
+    texts.select(F.struct(F.monotonically_increasing_id().alias("row"), "id").alias("id"), "text").write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, n_words long, spans array<{_SPAN}>, items array<string>"
+    for number in range(passes):
+        tables = _patterns(items.where(F.col("pass") == number), window)
+        texts.mapInArrow(_hits(tables), schema).write.parquet(f"{folder}/hits/pass={number}")
+    found = spark.read.parquet(f"{folder}/hits").groupBy("id").agg(
+        F.max("n_words").alias("n_words"),
+        F.flatten(F.collect_list("spans")).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+    )
+    return found.mapInArrow(_merge_spans, schema).withColumn("id", F.col("id.id"))
 
 
 def find_contamination(
@@ -148,20 +181,17 @@ def find_contamination(
     least ``percent`` per cent of the words are hit, and at least one). Words are runs of ASCII letters and
     digits and non-ASCII characters, with ``A-Z`` as ``a-z``. NULL and empty texts have no words, and items
     without words are never found; a NULL item id counts as hits but is not listed. An empty benchmark
-    leaves every text clean. Repeated text ids need one benchmark pass (:data:`PASS_WORDS`).
+    leaves every text clean. Repeated and NULL text ids stay rows of their own. A benchmark of more than
+    :data:`PASS_WORDS` words is searched for in parts.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, n_words long, spans array<{_SPAN}>, items array<string>"
-    parts = [texts.mapInArrow(_hits(tables), schema) for tables in _passes(benchmark, item_col, item_text_col, window)]
-    found = parts[0]
-    if len(parts) > 1:
-        for part in parts[1:]:
-            found = found.union(part)
-        found = found.groupBy("id").agg(
-            F.max("n_words").alias("n_words"),
-            F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        )
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
+    passes = 1 + (items.agg(F.sum(F.char_length("text"))).first()[0] or 0) // 4 // PASS_WORDS
+    if passes > 1:
+        found = _search_by_pass(texts, items, window, passes)
+    else:
+        schema = f"id {texts.schema['id'].dataType.simpleString()}, n_words long, spans array<{_SPAN}>, items array<string>"
+        found = texts.mapInArrow(_hits(_patterns(items, window)), schema)
     merge = "aggregate(spans, struct(0L AS upto, 0L AS n), (s, x) -> struct(greatest(s.upto, bigint(x.stop)) AS upto, s.n + greatest(0L, x.stop - greatest(s.upto, bigint(x.start))) AS n), s -> s.n)"
     found = found.withColumn("n_hit", F.expr(merge))
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))

@@ -140,7 +140,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     Tokens are runs of non-white-space, with ``A-Z`` as ``a-z``, and one end per text; NULL and empty texts
     are an end only. Returns ``id_col``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (log10 of add-one smoothed word frequencies, summed) and ``score``
-    (log10 probability of the text under the model). Ids must not repeat. Without any training text every
+    (log10 probability of the text under the model). Repeated and NULL ids stay rows of their own. Without any training text every
     token is unknown. Words beyond the most frequent ones are looked up by a join on their code.
     """
     spark = docs.sparkSession
@@ -171,13 +171,13 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     tables = ScoringTables(class_words, class_numbers, log_chance, *held)
     kind = texts.schema["id"].dataType.simpleString()
     schema = f"id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-    texts.mapInArrow(_score(tables, size["total"], size["distinct"], other_total, other_distinct), schema).write.parquet(f"{folder}/scored")
+    texts.mapInArrow(_score(tables, size["total"], size["distinct"], other_total, other_distinct), schema).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
 
-    rare = scored.select("id", F.explode("rare").alias("word")).join(counts, "word")
-    rare = rare.groupBy("id").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain"))
+    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
+    rare = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain"))
     gain = F.coalesce("gain", F.lit(0.0))
-    return scored.join(rare, "id", "left").select(
+    return scored.join(rare, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(size["total"]).cast("long").alias("train_tokens"), (F.col("base_score") + gain).alias("base_score"), (F.col("score") + gain).alias("score"),
     )
