@@ -60,6 +60,13 @@ def test_jaccard_groups(docs, ngram, similar):
     assert got == {i: (len(sets[i]), component[i]) for i in range(len(TEXTS))}
 
 
+def test_jaccard_groups_with_null_ids(spark):
+    text = " ".join(BASE)
+    docs = spark.createDataFrame([(None, text), (7, text), (None, text + " x"), (3, text + " y"), (None, None)], "doc_id long, text string")
+    got = sorted(tuple(r) for r in parity_join.jaccard_groups(docs).select(F.coalesce("doc_id", F.lit(-1)), "n_shingles", F.coalesce("component_id", F.lit(-1))).collect())
+    assert got == [(-1, 0, -1), (-1, 118, -1), (-1, 119, -1), (3, 119, 3), (7, 118, 3)]
+
+
 def test_names_of_added_tokens(spark, tmp_path):
     from tokenizers import Tokenizer
 

@@ -201,8 +201,9 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Returns one row per text: ``id_col``, ``n_shingles`` (set size), ``component_id`` (smallest id that is
     reachable by links, itself included). Words are runs of non-white-space, compared with ``A-Z`` as
     ``a-z``. NULL, empty and blank texts have an empty set and link with nothing; a text of fewer than
-    ``ngram`` words is one run of all its words. Ids must be whole numbers, not NULL and not repeated;
-    further columns are ignored. An empty table gives no rows.
+    ``ngram`` words is one run of all its words. Ids must be whole numbers and not repeated; a text with a
+    NULL id has its set size, but no component, and links with nothing. Further columns are ignored. An empty
+    table gives no rows.
 
     Texts that share a block are compared with the first text among them. Only where some do not link with
     it, all texts that met there are compared with each other, in cells of two blocks of sets, which return
@@ -217,11 +218,13 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts.mapInArrow(_fingerprints(ngram), "id long, size long, one long, two long").write.parquet(f"{folder}/marks")
     marks = spark.read.parquet(f"{folder}/marks")
     whole = ["size", "one", "two"]
-    classes = marks.where("size > 0").groupBy(*whole).agg(F.min("id").alias("same"))
-    marks.join(classes, whole, "left").select("id", "size", F.coalesce("same", "id").alias("same")).write.parquet(f"{folder}/texts")
+    classes = marks.where("size > 0 and id is not null").groupBy(*whole).agg(F.min("id").alias("same"))
+    first_equal = F.when(F.col("id").isNotNull(), F.coalesce("same", "id"))
+    marks.join(classes, whole, "left").select("id", "size", first_equal.alias("same")).write.parquet(f"{folder}/texts")
     sized = spark.read.parquet(f"{folder}/texts")
     same = sized.select("id", "same")
 
+    texts = texts.where("id is not null")
     # One row per key and task stands for its members; the others only need their task's first member.
     near = texts.mapInArrow(_signatures(ngram, similar), "key long, id long, near long")
     alone = F.when(F.col("id") == F.col("near"), F.lit(0)).otherwise(F.col("id"))
