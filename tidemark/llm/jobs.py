@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (
     contamination, embedding_links, language, language_model, page_wrappers,
-    parity_join, piece_counts, secret_scan, source_mixing, token_files,
+    parity_join, piece_counts, secret_scan, source_mixing, target_resampling, token_files,
 )
 from tidemark.session import new_run_dir
 
@@ -114,3 +114,8 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every web page."""
     found = page_wrappers.extract_pages(read_table(spark, base_dir, "pages"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Draw a twentieth of the documents so that their word sequences resemble the benchmark's."""
+    return target_resampling.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
