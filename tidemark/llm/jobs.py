@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    contamination, embedding_links, language, language_model, page_wrappers,
+    contamination, embedding_links, language, language_model, nearest_vectors, page_wrappers,
     parity_join, piece_counts, secret_scan, source_mixing, target_resampling, token_files,
 )
 from tidemark.session import new_run_dir
@@ -119,3 +119,8 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Draw a twentieth of the documents so that their word sequences resemble the benchmark's."""
     return target_resampling.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth embedding, by cosine."""
+    return nearest_vectors.nearest_vectors(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
