@@ -56,15 +56,15 @@ def test_load_fails_on_rejects_after_quarantine(spark, data_root):
     from tidemark.plans.loads import RejectedRowsError, load_batch
     from tidemark.sources.snapshots import read_entity
 
-    store, staging = open_store(spark, "test-rejects")
+    store = open_store(spark, "test-rejects")
     rows = read_entity(spark, f"{data_root}/odd", CUSTOMERS)
     with pytest.raises(RejectedRowsError):
-        load_batch(store, CUSTOMERS, rows, staging)
-    quarantine = store.read_append("quarantine", CUSTOMERS.table)
+        load_batch(store, CUSTOMERS, rows)
+    quarantine = store.read("quarantine", CUSTOMERS.table)
     assert quarantine is not None and quarantine.count() > 0
     assert set(r.reason for r in quarantine.select("reason").distinct().collect()) <= {"null_key", "bad_value"}
     # Nothing reached the log.
-    assert store.read_append("log", CUSTOMERS.table) is None
+    assert store.read("log", CUSTOMERS.table) is None
 
 
 def test_secure_view_follows_current_user(spark):

@@ -31,6 +31,11 @@ def fingerprint(df: DataFrame, columns: Sequence[str]) -> Column:
     return F.sha2(F.concat_ws(SEPARATOR, *parts), 256)
 
 
+def pseudonym_sql(column: str) -> str:
+    """:func:`pseudonymise` as SQL, for stored views."""
+    return f"sha2(CAST(`{column}` AS STRING), 256)"
+
+
 def pseudonymise(c: Column) -> Column:
     """Lower-case hex SHA-256 of the value's text; NULL stays NULL.
 

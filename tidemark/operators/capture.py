@@ -36,7 +36,16 @@ REASON = "_reject_reason"
 
 
 class ContractError(ValueError):
-    """A delivered table lacks a declared column or holds it with another type."""
+    """A delivered table lacks declared columns or holds them with another type; ``faults`` names them."""
+
+    def __init__(self, table: str, faults: dict[str, str]):
+        super().__init__(f"{table}: " + "; ".join(f"{column} {fault}" for column, fault in faults.items()))
+        self.faults = faults
+
+
+def extra_columns(df: DataFrame, entity: Entity) -> list[str]:
+    """Delivered columns that the entity doesn't declare; names with a leading underscore are the library's own."""
+    return [c for c in df.columns if c not in entity.columns and c != DELIVERED_AT and not c.startswith("_")]
 
 
 def conform(
@@ -47,25 +56,18 @@ def conform(
     A declared column that is absent is added as a typed NULL, so a column that
     appears in later deliveries reads NULL in stored rows written before it; with
     ``strict`` (a new delivery) an absent column fails. A column present with
-    another type always fails. Extra columns are dropped here; they are carried
-    only once declared.
+    another type always fails. Columns neither declared nor kept are dropped.
     """
     found = {f.name: f.dataType for f in df.schema.fields}
-    cols: list[Column] = []
-    for field in entity.schema.fields:
-        if field.name not in found:
-            if strict:
-                raise ContractError(f"{entity.table}.{field.name}: declared but missing")
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        elif found[field.name] != field.dataType:
-            raise ContractError(
-                f"{entity.table}.{field.name}: declared {field.dataType.simpleString()}, "
-                f"found {found[field.name].simpleString()}"
-            )
-        else:
-            cols.append(F.col(field.name))
-    cols.extend(F.col(c) for c in keep if c in found)
-    return df.select(*cols)
+    faults = {
+        f.name: f"declared {f.dataType.simpleString()}, found {found[f.name].simpleString()}" if f.name in found else "declared but missing"
+        for f in entity.schema.fields
+        if (f.name in found or strict) and found.get(f.name) != f.dataType
+    }
+    if faults:
+        raise ContractError(entity.table, faults)
+    cols = [F.col(f.name) if f.name in found else F.lit(None).cast(f.dataType).alias(f.name) for f in entity.schema.fields]
+    return df.select(*cols, *[F.col(f"`{c}`") for c in keep if c in found])
 
 
 def reject_reason(entity: Entity) -> Column:
@@ -78,28 +80,31 @@ def accepted(df: DataFrame, entity: Entity) -> DataFrame:
     return df.where(reject_reason(entity).isNull())
 
 
-def rejected(df: DataFrame, entity: Entity) -> DataFrame:
-    """Refused rows with their reason in ``_reject_reason``; every copy counts."""
-    return df.withColumn(REASON, reject_reason(entity)).where(F.col(REASON).isNotNull())
-
-
 def with_fingerprint(df: DataFrame, entity: Entity, name: str = HASH) -> DataFrame:
     """Add the change-detection fingerprint over key then business columns."""
     return df.withColumn(name, fingerprint(df, entity.fingerprint_columns))
 
 
-def log_candidates(rows: DataFrame, entity: Entity) -> DataFrame:
+def log_candidates(rows: DataFrame, entity: Entity, extra: Sequence[str] = ()) -> DataFrame:
     """Collapse fingerprinted rows to one per key and fingerprint, stamped with its earliest delivery.
 
     Repeats, within a delivery or across the batch, collapse in the map-side partial
     aggregation before any shuffle. Should different rows share a fingerprint, the one
-    delivered first stands for all of them, of several the least.
+    delivered first stands for all of them, of several the least. ``extra`` columns are
+    carried along; they are part of the row, not of the fingerprint.
     """
-    group = [*entity.key, HASH]
-    row = F.struct(DELIVERED_AT, *(c for c in entity.columns if c not in entity.key))
-    first = rows.groupBy(*group).agg(F.min(row).alias("_first"))
-    values = [F.col(c) if c in entity.key else F.col(f"_first.{c}").alias(c) for c in entity.columns]
-    return first.select(*values, HASH, F.col(f"_first.{DELIVERED_AT}").alias(INGESTED_AT))
+    firsts = rows.groupBy(*entity.columns, *extra, HASH).agg(F.min(DELIVERED_AT).alias(INGESTED_AT))
+    return earliest(firsts, entity)
+
+
+def earliest(log: DataFrame, entity: Entity) -> DataFrame:
+    """One row per key and fingerprint: the one first seen, of several the least.
+
+    Rows are dealt by key alone, so that windows over a key's versions need no further shuffle.
+    """
+    others = [F.col(f"`{c}`") for c in log.columns if c not in (*entity.key, HASH, INGESTED_AT)]
+    w = Window.partitionBy(*entity.key, HASH).orderBy(INGESTED_AT, *others)
+    return log.repartition(*[F.col(k) for k in entity.key]).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
 def unseen(candidates: DataFrame, log: DataFrame | None, entity: Entity) -> DataFrame:
@@ -122,15 +127,9 @@ def unseen(candidates: DataFrame, log: DataFrame | None, entity: Entity) -> Data
     return candidates.join(seen, on=cond, how="left_anti")
 
 
-def first_seen(log: DataFrame, entity: Entity) -> DataFrame:
-    """(key, fingerprint, first time) of the log; narrow, one row per (key, fingerprint)."""
-    return log.groupBy(*entity.key, HASH).agg(F.min(INGESTED_AT).alias(INGESTED_AT))
-
-
-def dedupe_log(log: DataFrame, entity: Entity) -> DataFrame:
-    """One row per (key, fingerprint): the row stored with the earliest time."""
-    firsts = first_seen(log, entity)
-    return log.join(firsts, on=[*entity.key, HASH, INGESTED_AT], how="left_semi")
+def first_seen(rows: DataFrame, entity: Entity, at: str = INGESTED_AT) -> DataFrame:
+    """(key, fingerprint, first time) of log rows, or of delivered rows with ``at`` their delivery; narrow and unique."""
+    return rows.groupBy(*entity.key, HASH).agg(F.min(at).alias(INGESTED_AT))
 
 
 def build_log(rows: DataFrame, entity: Entity) -> DataFrame:

@@ -13,11 +13,9 @@ per key and delivery, ordered by time:
 
 Intervals of a key therefore touch, never overlap and are never empty.
 
-Plan shape. The version *skeleton* (key, fingerprint, times) is computed on the
-narrow first-sighting table: a per (key, delivery) aggregate reduces any key to
-at most one row per delivery before the per-key window, so a key holding a
-large share of all rows never lands whole in one task. Business columns are then
-attached by an equi-join on (key, fingerprint), which is unique on both sides.
+Plan shape. Repeats collapse in partial aggregates before any shuffle, so a key brings one row per
+distinct fingerprint, however often it was delivered. These rows are dealt by key once and cut into
+versions by windows that share one sort; the log is never joined with itself.
 """
 
 from __future__ import annotations
@@ -28,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.entities import Entity
-from tidemark.operators.capture import HASH, INGESTED_AT, first_seen
+from tidemark.operators.capture import HASH, INGESTED_AT, earliest
 
 VALID_FROM = "_valid_from"
 VALID_TO = "_valid_to"
@@ -65,44 +63,36 @@ def version_skeleton(firsts: DataFrame, key: Sequence[str], hash_col: str = HASH
     )
 
 
-def versions(log: DataFrame, entity: Entity, hash_col: str = HASH) -> DataFrame:
-    """Full version history of the log with business columns and validity.
+def versions(log: DataFrame, entity: Entity, unique: bool = False) -> DataFrame:
+    """Full version history of the log: its columns with ``_valid_from``, ``_valid_to``, ``_is_current``, ``_loaded_at``.
 
-    Columns: the entity's business columns (delivered names), ``hash_col``,
-    ``_valid_from``, ``_valid_to``, ``_is_current``, ``_loaded_at``.
+    ``unique`` says that the log holds every key and fingerprint once, as a freshly built one does; a stored
+    log may hold a fingerprint again with the earlier time of a back-dated delivery.
     """
-    skeleton = version_skeleton(first_seen(log, entity), entity.key, hash_col)
-    return attach_columns(skeleton, log, entity, hash_col).select(*entity.columns, hash_col, *VALIDITY, LOADED_AT)
-
-
-def attach_columns(skeleton: DataFrame, log: DataFrame, entity: Entity, hash_col: str = HASH) -> DataFrame:
-    """Join skeleton rows to the log row of the same key, fingerprint and first sighting.
-
-    The match is NULL-safe, so the optimizer infers no extra filter on the log
-    side; both uses of the log then plan identically and its shuffle is reused
-    rather than computed twice.
-    """
-    sk = skeleton.select(
-        *[F.col(c).alias(f"_s_{c}") for c in [*entity.key, hash_col, VALID_FROM]],
-        *[c for c in skeleton.columns if c not in (*entity.key, hash_col, VALID_FROM)],
+    rows = log if unique else earliest(log, entity)
+    order = Window.partitionBy(*entity.key).orderBy(INGESTED_AT, F.desc(HASH))
+    # One version per key and instant: the greater fingerprint comes first.
+    rows = rows.withColumn("_before", F.lag(INGESTED_AT).over(order)).where("_before is null or _before != _ingested_at")
+    w = Window.partitionBy(*entity.key).orderBy(INGESTED_AT)
+    nxt = F.lead(INGESTED_AT).over(w)
+    return rows.select(
+        *[F.col(f"`{c}`") for c in log.columns if c != INGESTED_AT],
+        F.col(INGESTED_AT).alias(VALID_FROM),
+        F.coalesce(nxt, open_end()).alias(VALID_TO),
+        nxt.isNull().alias(IS_CURRENT),
+        F.first(INGESTED_AT).over(w).alias(LOADED_AT),
     )
-    cond = [F.col(f"_s_{c}").eqNullSafe(F.col(c)) for c in entity.key]
-    cond += [F.col(f"_s_{hash_col}").eqNullSafe(F.col(hash_col)), F.col(f"_s_{VALID_FROM}").eqNullSafe(F.col(INGESTED_AT))]
-    joined = sk.join(log, on=cond, how="inner")
-    return joined.withColumn(VALID_FROM, F.col(f"_s_{VALID_FROM}"))
 
 
-def current_state(log: DataFrame, entity: Entity, hash_col: str = HASH) -> DataFrame:
+def current_state(log: DataFrame, entity: Entity, unique: bool = False) -> DataFrame:
     """One row per key: the current version with ``_loaded_at`` and ``_updated_at``.
 
     ``_loaded_at`` is the key's first sighting and ``_updated_at`` the first
     sighting of its current fingerprint, so re-delivering unchanged rows, or an
     old delivery applied late, never moves either.
     """
-    skeleton = version_skeleton(first_seen(log, entity), entity.key, hash_col).where(F.col(IS_CURRENT))
-    return attach_columns(skeleton, log, entity, hash_col).select(
-        *entity.columns, hash_col, LOADED_AT, F.col(VALID_FROM).alias(UPDATED_AT)
-    )
+    rows = versions(log, entity, unique).where(F.col(IS_CURRENT))
+    return rows.withColumnRenamed(VALID_FROM, UPDATED_AT).drop(VALID_TO, IS_CURRENT)
 
 
 def expire(history: DataFrame, key: Sequence[str]) -> DataFrame:

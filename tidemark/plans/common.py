@@ -28,12 +28,12 @@ def entity_log(spark: SparkSession, base_dir: str, entity: Entity) -> DataFrame:
 
 def entity_versions(spark: SparkSession, base_dir: str, entity: Entity) -> DataFrame:
     """Version history of the entity with delivered column names."""
-    return versions(entity_log(spark, base_dir, entity), entity)
+    return versions(entity_log(spark, base_dir, entity), entity, unique=True)
 
 
 def entity_current(spark: SparkSession, base_dir: str, entity: Entity) -> DataFrame:
     """Current state per key with ``_loaded_at`` and ``_updated_at``."""
-    return current_state(entity_log(spark, base_dir, entity), entity)
+    return current_state(entity_log(spark, base_dir, entity), entity, unique=True)
 
 
 def renamed(entity: Entity, columns: list[str]) -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.entities import CUSTOMERS, DELIVERED_AT, ORDER_LINES, ORDERS, PRODUCTS
-from tidemark.operators.capture import HASH, INGESTED_AT, delivery_winners, log_compare_latest
+from tidemark.operators.capture import HASH, INGESTED_AT, delivery_winners, first_seen, log_compare_latest
 from tidemark.operators.history import (
     IS_CURRENT,
     LOADED_AT,
@@ -96,10 +96,8 @@ def product_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def version_churn_top(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` customers with the most versions, ties to the smaller key."""
-    log = entity_log(spark, base_dir, CUSTOMERS)
-    from tidemark.operators.capture import first_seen
-
-    sk = version_skeleton(first_seen(log, CUSTOMERS), CUSTOMERS.key)
+    firsts = first_seen(accepted_rows(spark, base_dir, CUSTOMERS), CUSTOMERS, DELIVERED_AT)
+    sk = version_skeleton(firsts, CUSTOMERS.key)
     counts = sk.groupBy("CustomerKey").agg(
         F.count(F.lit(1)).alias("versions"), F.min(VALID_FROM).alias("first_valid_from")
     )

@@ -3,231 +3,269 @@
 ``load_batch`` applies one batch of deliveries (one or many; every row carries
 its ``delivered_at``) to the layer tables of a :class:`LayerStore`:
 
-1. **Landing** - the batch replaces the entity's landing table; the landed
-   row count is observed during that write, not by a second scan.
-2. **Quarantine** - refused rows are appended with their reason. With
-   ``on_reject="fail"`` the load stops after writing them.
-3. **Log** - distinct accepted rows whose (key, fingerprint) the log has not
-   seen at or before their delivery are appended. The log is never rewritten.
-4. **Silver** - keys with log rows of loads that are not yet published are re-cut
-   from their whole log history and replace their previous silver rows. A load
-   that stopped after step 3 is completed by the next one, whatever it brings.
-5. **Checks** - NULL keys, one row (or one current row) per key, no gaps and
-   no overlaps; a failed check stops the entity before gold.
-6. **Gold** - current rows with business columns only; the serving view is a
-   temporary view over gold, optionally pseudonymised.
-
-Rerunning any delivery changes nothing: the log appends nothing and the re-cut
-of the same keys gives the same rows.
+1. **Contract** - a batch that lacks a declared column, or holds one with another type, is refused whole before
+   anything is written. Columns that aren't declared travel along through every layer; they are no change by
+   themselves.
+2. **Landing** - the batch replaces the entity's landing table, each row with its fingerprint and, if it is refused,
+   the reason. Personal data of erased keys is blanked here, after fingerprinting (see :mod:`tidemark.plans.erasure`).
+3. **Quarantine** - refused rows are appended with their reason. With ``on_reject="fail"`` the load stops there.
+4. **Log** - distinct accepted rows whose (key, fingerprint) the log has not seen at or before their delivery are
+   appended. The log is never rewritten by a load.
+5. **Silver** - keys with log rows that silver doesn't hold yet are brought up to date. New rows that are later than
+   everything stored only touch current rows: a closed version is never read or written again. Back-dated rows re-cut
+   their keys from the whole log. A load that stopped after step 4 is completed by the next one, whatever it brings.
+6. **Checks** - NULL keys, one row (or one current row) per key, no gaps and no overlaps; a failed check stops the
+   entity before gold.
+7. **Gold** - current rows with business columns only, and a lasting serving view over it, optionally pseudonymised.
+
+Rerunning any delivery changes nothing. Each silver and gold state notes up to which log write it goes.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.entities import DELIVERED_AT, Entity
+from tidemark.functions.hashing import fingerprint, pseudonym_sql
+from tidemark.functions.text import snake_case
 from tidemark.operators.capture import (
     HASH,
     INGESTED_AT,
     REASON,
-    accepted,
+    ContractError,
     conform,
+    extra_columns,
     log_candidates,
-    rejected,
+    reject_reason,
     unseen,
     with_fingerprint,
 )
-from tidemark.functions.hashing import fingerprint
-from tidemark.operators.history import IS_CURRENT, LOADED_AT, UPDATED_AT, VALID_FROM, VALIDITY, current_state, versions
+from tidemark.operators.history import IS_CURRENT, LOADED_AT, UPDATED_AT, VALID_FROM, VALID_TO, VALIDITY, current_state, versions
 from tidemark.operators.quality import history_violations
+from tidemark.sources.snapshots import delivery, delivery_times
+from tidemark.sources.tables import LayerStore, folder_number, instant
+
+#: Log column telling how many columns a row's fingerprint covers.
+WIDTH = "_width"
 
 
 class RejectedRowsError(RuntimeError):
     """Rows were refused and the load was asked to fail on rejects (they are in the quarantine)."""
 
 
-class FullRefreshRefused(RuntimeError):
-    """The append-only log is never rebuilt; rebuild silver from it instead."""
-
-
 @dataclass
 class LoadReport:
     entity: str
     landed_rows: int = 0
     rejected_rows: int = 0
     logged_rows: int = 0
+    silver_rows_written: int = 0
     gold_rows: int = 0
+    #: Columns at fault, if the whole delivery was refused.
+    faults: dict[str, str] = field(default_factory=dict)
     failed_checks: list[str] = field(default_factory=list)
+    #: Whether gold holds everything that is logged.
     published: bool = False
 
 
-def silver_columns(entity: Entity) -> list[str]:
-    return [entity.clean_name(c) for c in entity.columns]
-
-
-def _cleansed(df: DataFrame, entity: Entity, extra: list[str]) -> DataFrame:
-    cols = [entity.cleansed_value(c).alias(entity.clean_name(c)) for c in entity.columns]
-    if entity.partition:
-        cols.append(entity.partition_value().alias(entity.partition[0]))
-    return df.select(*cols, *extra)
-
-
-def _partition_cols(entity: Entity) -> list[str]:
-    return [entity.partition[0]] if entity.partition else []
-
-
-def _published_partition_cols(entity: Entity) -> list[str]:
-    return _partition_cols(entity) if entity.publish_partition else []
-
+# -- landing and log --------------------------------------------------------------
+def hide_erased(store: LayerStore, entity: Entity, rows: DataFrame) -> DataFrame:
+    """Blank the personal columns of rows whose key is on the entity's lasting list of erased keys."""
+    erased = store.read("erased", entity.table)
+    if erased is None:
+        return rows
+    gone = erased.select(*entity.key).distinct().withColumn("_gone", F.lit(True))
+    joined = rows.join(gone, list(entity.key), "left")
+    return joined.select(*[F.when(F.col("_gone").isNull(), F.col(c)).alias(c) if c in entity.pii else F.col(f"`{c}`") for c in rows.columns])
+
+
+def land(store: LayerStore, entity: Entity, batch: DataFrame) -> dict:
+    """Replace the landing table with ``batch``; return its row count, earliest delivery and number of refused rows."""
+    rows = conform(batch, entity, keep=[*extra_columns(batch, entity), DELIVERED_AT], strict=True)
+    rows = with_fingerprint(rows, entity).withColumn(REASON, reject_reason(entity))
+    return store.replace(
+        hide_erased(store, entity, rows), "landing", entity.table,
+        measure={"since": F.min(DELIVERED_AT), "rejected": F.count(REASON)},
+    )
 
-def land(store, entity: Entity, batch: DataFrame) -> int:
-    """Replace the landing table with ``batch``; return the landed row count."""
-    return land_observed(store, entity, batch)["rows"]
 
+def quarantine(store: LayerStore, entity: Entity, refused: DataFrame) -> None:
+    """Append refused rows that the quarantine does not hold yet, so a repeated load adds none."""
 
-def land_observed(store, entity: Entity, batch: DataFrame) -> dict:
-    """Replace the landing table and observe, during that same write, the row count,
-    the earliest delivery and the number of refused rows."""
-    from tidemark.operators.capture import reject_reason
+    def digest(df: DataFrame) -> Column:
+        # NULL fields are left out of the text, so a column added later makes no difference
+        return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in sorted(df.columns)])), 256)
 
-    obs = Observation(f"landed_{entity.table}")
-    observed = batch.observe(
-        obs,
-        F.count(F.lit(1)).alias("rows"),
-        F.min(DELIVERED_AT).alias("since"),
-        F.count_if(reject_reason(entity).isNotNull()).alias("rejected"),
-    )
-    store.replace(observed, "landing", entity.table)
-    got = obs.get
-    return {"rows": int(got["rows"]), "since": got["since"], "rejected": int(got["rejected"] or 0)}
+    stored = store.read("quarantine", entity.table)
+    if stored is not None:
+        known = stored.select(digest(stored).alias("_row")).distinct()
+        refused = refused.withColumn("_row", digest(refused)).join(known, "_row", "left_anti").drop("_row")
+    store.append(refused, "quarantine", entity.table)
 
 
-#: Log partition column holding how many columns a row's fingerprint covers.
-WIDTH = "_w"
-#: Log partition column naming the load that appended a row.
-LOAD = "_load"
+def screen(store: LayerStore, entity: Entity, batch: DataFrame, on_reject: str = "fail") -> dict:
+    """Land ``batch`` and put its refused rows into the quarantine; unless told otherwise, refused rows stop the load."""
+    landed = land(store, entity, batch)
+    if landed["rejected"]:
+        refused = store.read("landing", entity.table).where(F.col(REASON).isNotNull())
+        quarantine(store, entity, refused.withColumnRenamed(REASON, "reason").drop(HASH))
+        if on_reject == "fail":
+            raise RejectedRowsError(f"{landed['rejected']} rows of {entity.table} refused; see the quarantine")
+    return landed
 
 
-def stored_log(store, entity: Entity) -> DataFrame | None:
-    """The log as stored, conformed to the entity's current columns.
+def stored_log(store: LayerStore, entity: Entity, since: int = 0) -> DataFrame | None:
+    """The log as stored, or its rows written after number ``since``, conformed to the entity's current columns.
 
-    Rows logged before columns were declared read those columns as NULL. The
-    log is partitioned by fingerprint width, so rows whose stored fingerprint
-    covers fewer columns than declared now are found from the folder listing
-    alone, and only their fingerprints are recomputed over the current column
-    list; an unchanged row is therefore never logged again, and the stored
-    files are never rewritten.
+    Rows logged before columns were declared read those columns as NULL. Fingerprints that cover fewer columns than
+    declared now are recomputed, so an unchanged row is never logged again; the stored files are never rewritten.
     """
-    log = store.read_append("log", entity.table)
-    if log is None:
+    state = store.state("log", entity.table)
+    if state is None:
         return None
     width = len(entity.fingerprint_columns)
-    widths = store.partition_values("log", entity.table, WIDTH)
-    log = conform(log, entity, keep=[HASH, INGESTED_AT, WIDTH])
-    if any(int(w) < width for w in widths):
-        recomputed = fingerprint(log, entity.fingerprint_columns)
-        log = log.withColumn(HASH, F.when(F.col(WIDTH) < width, recomputed).otherwise(F.col(HASH)))
+    log = store.read("log", entity.table, since)
+    log = conform(log, entity, keep=[*extra_columns(log, entity), HASH, INGESTED_AT, WIDTH])
+    if state.facts["least_width"] < width:
+        log = log.withColumn(HASH, F.when(F.col(WIDTH) < width, fingerprint(log, entity.fingerprint_columns)).otherwise(F.col(HASH)))
     return log.drop(WIDTH)
 
 
-def append_to_log(store, entity: Entity, batch: DataFrame) -> int:
-    """Append the batch's unseen accepted rows to the log; return how many were appended."""
-    cand = log_candidates(with_fingerprint(accepted(batch, entity), entity), entity)
-    new = unseen(cand, stored_log(store, entity), entity)
-    new = new.withColumn(WIDTH, F.lit(len(entity.fingerprint_columns))).withColumn(LOAD, F.lit(f"l{uuid.uuid4().hex}"))
-    if entity.partition:
-        new = new.withColumn(entity.partition[0], entity.partition_value())
-    obs = Observation(f"logged_{entity.table}")
-    store.append(
-        new.observe(obs, F.count(F.lit(1)).alias("rows")), "log", entity.table, [WIDTH, LOAD, *_partition_cols(entity)]
-    )
-    return int(obs.get["rows"])
-
-
-def pending_loads(store, entity: Entity) -> list[str]:
-    """Loads whose log rows are not yet published from silver, from the folder listing only.
-
-    A load that stopped after its log append stays pending, whatever is delivered next.
-    """
-    widths = store.partition_values("log", entity.table, WIDTH)
-    loads = [x for w in widths for x in store.partition_values("log", f"{entity.table}/{WIDTH}={w}", LOAD)]
-    return sorted(x for x in set(loads) if not store.marked("silver", entity.table, x))
-
-
-def read_log(store, entity: Entity) -> DataFrame:
+def append_to_log(store: LayerStore, entity: Entity) -> int:
+    """Append the landing table's unseen accepted rows to the log; return how many were appended."""
+    landed = store.read("landing", entity.table)
+    found = log_candidates(landed.where(F.col(REASON).isNull()), entity, extra_columns(landed, entity))
+    new = unseen(found, stored_log(store, entity), entity)
+    width, state = len(entity.fingerprint_columns), store.state("log", entity.table)
+    newest = F.max(INGESTED_AT)
+    if state:
+        newest = F.greatest(newest, F.lit(state.facts["newest"]).cast("timestamp_ntz"))
+    return store.append(
+        new.withColumn(WIDTH, F.lit(width)), "log", entity.table,
+        facts={"least_width": min(width, state.facts["least_width"]) if state else width},
+        measure={"since": F.min(INGESTED_AT), "newest": newest},
+    )["rows"]
+
+
+def read_log(store: LayerStore, entity: Entity) -> DataFrame:
     log = stored_log(store, entity)
     if log is None:
         raise RuntimeError(f"no log for {entity.table}")
-    return log.select(*entity.columns, HASH, INGESTED_AT)
+    return log
 
 
-def recut(entity: Entity, log: DataFrame) -> DataFrame:
-    """Silver rows of the keys in ``log`` (their whole log history)."""
+# -- silver -------------------------------------------------------------------------
+def _partition_by(entity: Entity) -> list[str]:
+    """How silver is stored: a history by whether a version is current, current state by its declared partition."""
     if entity.policy == "history":
-        v = versions(log, entity)
-        return _cleansed(v, entity, [HASH, *VALIDITY])
-    c = current_state(log, entity)
-    return _cleansed(c, entity, [HASH, LOADED_AT, UPDATED_AT])
-
-
-def update_silver(store, entity: Entity, loads: list[str], staging_root: str) -> None:
-    """Re-cut every key with log rows of ``loads`` and replace its silver rows."""
-    log = read_log(store, entity)
-    key = list(entity.key)
-    added = store.read_append("log", entity.table).where(F.col(LOAD).isin(loads))
-    # The affected keys and their re-cut rows feed several steps; keep them for the
-    # length of this update (recomputed from lineage if an executor is lost).
-    affected = added.select(*key).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    fresh = recut(entity, log.join(affected, key, "left_semi")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _replace_silver_rows(store, entity, affected, fresh, staging_root)
-    finally:
-        fresh.unpersist()
-        affected.unpersist()
+        return [IS_CURRENT]
+    return [entity.partition[0]] if entity.partition else []
 
 
-def _replace_silver_rows(store, entity: Entity, affected: DataFrame, fresh: DataFrame, staging_root: str) -> None:
-    key = list(entity.key)
-    clean_key = entity.clean_key
-    affected_clean = affected.select(*[F.col(k).alias(entity.clean_name(k)) for k in key])
+def recut(entity: Entity, log: DataFrame) -> DataFrame:
+    """Silver rows of the keys in ``log``, from these log rows alone."""
+    history = entity.policy == "history"
+    rows = versions(log, entity) if history else current_state(log, entity)
+    columns = [entity.cleansed_value(c).alias(entity.clean_name(c)) for c in entity.columns]
+    columns += [F.col(f"`{c}`").alias(snake_case(c)) for c in extra_columns(log, entity)]
     if entity.partition:
-        part = entity.partition[0]
-        old = store.read_partitioned("silver", entity.table)
-        if old is None:
-            touched_rows = fresh.select(part)
-            content = fresh
-        else:
-            old_aff = old.join(affected_clean, clean_key, "left_semi")
-            touched_rows = old_aff.select(part).unionByName(fresh.select(part))
-            touched_df = touched_rows.distinct().withColumnRenamed(part, "_touched_part")
-            # NULL is a partition of its own, so the match on the partition value is NULL-safe.
-            kept = old.join(affected_clean, clean_key, "left_anti").join(
-                touched_df, F.col(part).eqNullSafe(F.col("_touched_part")), "left_semi"
-            )
-            # Columns declared since the old rows were written read NULL there.
-            content = kept.unionByName(fresh, allowMissingColumns=True).select(*fresh.columns)
-        # The distinct partition values a load touches: at most one per partition.
-        touched = [r[0] for r in touched_rows.distinct().collect()]
-        store.replace_partitions(content, "silver", entity.table, part, touched, staging_root)
-        return
-    old = store.read("silver", entity.table)
-    if old is None:
-        nxt = fresh
-    else:
-        kept = old.join(affected_clean, clean_key, "left_anti")
-        nxt = kept.unionByName(fresh, allowMissingColumns=True).select(*fresh.columns)
-    store.replace(nxt, "silver", entity.table)
+        columns.append(entity.partition_value().alias(entity.partition[0]))
+    return rows.select(*columns, HASH, *(VALIDITY if history else (LOADED_AT, UPDATED_AT)))
+
+
+def log_mark(store: LayerStore, entity: Entity, layer: str) -> int:
+    """Up to which log write a layer goes; 0 if it is missing or was emptied."""
+    state = store.state(layer, entity.table)
+    return state.facts.get("log", 0) if state else 0
 
 
-def read_silver(store, entity: Entity) -> DataFrame:
+def _progress(store: LayerStore, entity: Entity) -> dict:
+    log = store.state("log", entity.table)
+    return {"log": log.number, "newest": log.facts["newest"]}
+
+
+def rebuild_silver(store: LayerStore, entity: Entity) -> int:
+    """Rewrite the whole silver table, under its own name, from the stored log; the log is only read."""
+    fresh = recut(entity, read_log(store, entity))
+    return store.replace(fresh, "silver", entity.table, _partition_by(entity), _progress(store, entity))["rows"]
+
+
+def update_silver(store: LayerStore, entity: Entity) -> int:
+    """Bring silver up to date with the log; return how many rows were written."""
+    done = log_mark(store, entity, "silver")
+    loads = store.states_since("log", entity.table, done)
+    if not loads:
+        return 0
+    if not done:
+        return rebuild_silver(store, entity)
+    stored_to = instant(store.state("silver", entity.table).facts["newest"])
+    in_order = min(instant(load.facts["since"]) for load in loads) > stored_to
+    added = stored_log(store, entity, done)
+    if entity.policy == "history":
+        return (_append_versions if in_order else _recut_versions)(store, entity, added)
+    return _replace_current(store, entity, added, in_order)
+
+
+def _affected(entity: Entity, added: DataFrame) -> DataFrame:
+    return added.select(*[F.col(k).alias(entity.clean_name(k)) for k in entity.key]).distinct()
+
+
+def _append_versions(store: LayerStore, entity: Entity, added: DataFrame) -> int:
+    """Add versions that are later than all stored ones and close those they follow."""
+    new = recut(entity, added)
+    first = new.groupBy(*entity.clean_key).agg(F.min(VALID_FROM).alias("_next"))
+    current = store.read("silver", entity.table).where(F.col(IS_CURRENT)).join(first, entity.clean_key, "left")
+    current = current.withColumns({VALID_TO: F.coalesce("_next", VALID_TO), IS_CURRENT: F.col("_next").isNull()}).drop("_next")
+    rows = new.unionByName(current, allowMissingColumns=True)
+    return store.amend(
+        rows, "silver", entity.table, [IS_CURRENT], lambda folder: folder.endswith(f"{IS_CURRENT}=true"), _progress(store, entity)
+    )["rows"]
+
+
+def _recut_versions(store: LayerStore, entity: Entity, added: DataFrame) -> int:
+    """Cut the affected keys anew; of the closed versions only folders that hold these keys are rewritten."""
+    affected = _affected(entity, added)
+    fresh = recut(entity, read_log(store, entity).join(added.select(*entity.key).distinct(), list(entity.key), "left_semi"))
+    old = store.read("silver", entity.table, number_col="_write")
+    # at most one number per load
+    held = old.where(~F.col(IS_CURRENT)).join(affected, entity.clean_key, "left_semi").select("_write").distinct()
+    touched = [row[0] for row in held.collect()]
+    rest = old.where(F.col(IS_CURRENT) | F.col("_write").isin(touched)).drop("_write").join(affected, entity.clean_key, "left_anti")
+    return store.amend(
+        fresh.unionByName(rest, allowMissingColumns=True), "silver", entity.table, [IS_CURRENT],
+        lambda folder: folder.endswith(f"{IS_CURRENT}=true") or folder_number(folder) in touched, _progress(store, entity),
+    )["rows"]
+
+
+def _replace_current(store: LayerStore, entity: Entity, added: DataFrame, in_order: bool) -> int:
+    """Replace the affected keys' rows, rewriting only partitions that hold or get them."""
+    affected = _affected(entity, added)
+    old = store.read("silver", entity.table)
+    if in_order:
+        before = old.select(*entity.clean_key, F.col(LOADED_AT).alias("_first"))
+        fresh = recut(entity, added).join(before, entity.clean_key, "left").withColumn(LOADED_AT, F.coalesce("_first", LOADED_AT)).drop("_first")
+    else:
+        fresh = recut(entity, read_log(store, entity).join(added.select(*entity.key).distinct(), list(entity.key), "left_semi"))
+    drop, kept = (lambda folder: True), old
     if entity.partition:
-        return store.read_partitioned("silver", entity.table)
+        part = entity.partition[0]
+        holding = old.join(affected, entity.clean_key, "left_semi").select(part).union(fresh.select(part)).distinct()
+        # at most one value per partition; NULL is a partition of its own
+        touched = [row[0] for row in holding.collect()]
+        names = {f"{part}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in touched}
+        drop = lambda folder: folder.split("/")[1] in names
+        known = F.col(part).isin([v for v in touched if v is not None])
+        kept = old.where(known | F.col(part).isNull() if None in touched else known)
+    rows = fresh.unionByName(kept.join(affected, entity.clean_key, "left_anti"), allowMissingColumns=True)
+    return store.amend(rows, "silver", entity.table, _partition_by(entity), drop, _progress(store, entity))["rows"]
+
+
+def read_silver(store: LayerStore, entity: Entity) -> DataFrame:
     return store.read("silver", entity.table)
 
 
@@ -246,109 +284,92 @@ def silver_checks(entity: Entity, silver: DataFrame) -> dict[str, int]:
     else:
         per_key = silver.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
         row = per_key.agg(
-            F.sum(F.when(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key]), F.col("_n")).otherwise(0)).alias("not_null"),
+            F.sum(F.when(null_key, F.col("_n")).otherwise(0)).alias("not_null"),
             F.count_if(F.col("_n") > 1).alias("unique_key"),
         ).first()
     return {k: int(v or 0) for k, v in row.asDict().items()}
 
 
+# -- gold and serving -----------------------------------------------------------------
 def gold_rows(entity: Entity, silver: DataFrame) -> DataFrame:
     """Current rows with business columns only (and the partition column when published)."""
-    cur = silver.where(F.col(IS_CURRENT)) if entity.policy == "history" else silver
-    return cur.select(*silver_columns(entity), *_published_partition_cols(entity))
+    current = silver.where(F.col(IS_CURRENT)) if entity.policy == "history" else silver
+    hidden = () if not entity.partition or entity.publish_partition else (entity.partition[0],)
+    return current.select(*[F.col(f"`{c}`") for c in silver.columns if not c.startswith("_") and c not in hidden])
 
 
-def publish(store, entity: Entity, silver: DataFrame, mask_env: str | None = None) -> int:
-    """Replace gold with the current rows, point the serving view at it; return the gold row count."""
-    obs = Observation(f"gold_{entity.table}")
-    rows = gold_rows(entity, silver).observe(obs, F.count(F.lit(1)).alias("rows"))
-    store.replace(rows, "gold", entity.table, _published_partition_cols(entity))
-    gold = store.read("gold", entity.table)
-    serving = gold
-    if mask_env is not None and entity.pii:
-        from tidemark.plans.privacy_jobs import mask_columns
+def serving_name(entity: Entity) -> str:
+    return f"serving_{entity.label}"
 
-        serving = mask_columns(gold, [entity.clean_name(c) for c in entity.pii], mask_env)
-    serving.createOrReplaceTempView(f"serving_{entity.label}")
-    return int(obs.get["rows"])
 
+def publish(store: LayerStore, entity: Entity, mask_env: str | None = None) -> int:
+    """Replace gold with silver's current rows and point the serving view at it; return the gold row count.
 
-def quarantine(store, entity: Entity, refused: DataFrame) -> None:
-    """Append refused rows that the quarantine does not hold yet, so a repeated load adds none."""
-    row = F.sha2(F.to_json(F.struct(*sorted(refused.columns))), 256)
-    stored = store.read_append("quarantine", entity.table)
-    if stored is not None and set(refused.columns) <= set(stored.columns):
-        known = stored.select(row.alias("_row")).distinct()
-        refused = refused.withColumn("_row", row).join(known, "_row", "left_anti").drop("_row")
-    store.append(refused, "quarantine", entity.table)
+    Outside the environment ``prod`` the view, but never a table, shows pseudonyms instead of personal data.
+    """
+    silver = store.state("silver", entity.table)
+    rows = gold_rows(entity, read_silver(store, entity))
+    partition_by = [entity.partition[0]] if entity.partition and entity.publish_partition else []
+    facts = {k: silver.facts[k] for k in ("log", "newest")}
+    count = store.replace(rows, "gold", entity.table, partition_by, facts)["rows"]
+    masked = entity.pii if mask_env not in (None, "prod") else ()
+    store.publish_view(serving_name(entity), "gold", entity.table, {entity.clean_name(c): pseudonym_sql(entity.clean_name(c)) for c in masked})
+    return count
+
+
+Checks = Callable[[Entity, DataFrame], dict[str, int]]
+
+
+def check_and_publish(store: LayerStore, entity: Entity, report: LoadReport, mask_env: str | None = None, checks: Checks = silver_checks) -> LoadReport:
+    """Publish silver if gold is behind it and every check passes."""
+    if log_mark(store, entity, "gold") != log_mark(store, entity, "silver"):
+        report.failed_checks = [name for name, rows in checks(entity, read_silver(store, entity)).items() if rows]
+        if not report.failed_checks:
+            report.gold_rows = publish(store, entity, mask_env)
+    log = store.state("log", entity.table)
+    report.published = log is not None and log_mark(store, entity, "gold") == log.number
+    return report
 
 
 def load_batch(
-    store,
-    entity: Entity,
-    batch: DataFrame,
-    staging_root: str,
-    on_reject: str = "fail",
-    mask_env: str | None = None,
+    store: LayerStore, entity: Entity, batch: DataFrame, on_reject: str = "fail", mask_env: str | None = None,
+    checks: Checks = silver_checks,
 ) -> LoadReport:
     """Apply one batch of deliveries of ``entity`` to every layer; see the module text."""
     report = LoadReport(entity.table)
-    seen = land_observed(store, entity, batch)
-    since = seen["since"]
-    if since is None:
-        return report
-    report.landed_rows = seen["rows"]
-    landed = store.read("landing", entity.table)
-    rej = rejected(landed, entity)
-    report.rejected_rows = seen["rejected"]
-    if report.rejected_rows:
-        quarantine(store, entity, rej.withColumnRenamed(REASON, "reason"))
-        if on_reject == "fail":
-            raise RejectedRowsError(f"{report.rejected_rows} rows of {entity.table} refused; see the quarantine")
-    appended = append_to_log(store, entity, landed)
-    report.logged_rows = appended
-    pending = pending_loads(store, entity)
-    if not pending:
-        # Nothing was logged that silver does not hold.
-        report.published = store.read("gold", entity.table) is not None
-        return report
-    update_silver(store, entity, pending, staging_root)
-    silver = read_silver(store, entity)
-    checks = silver_checks(entity, silver)
-    report.failed_checks = [k for k, v in checks.items() if v]
-    if not report.failed_checks:
-        report.gold_rows = publish(store, entity, silver, mask_env)
-        report.published = True
-        for load in pending:
-            store.mark("silver", entity.table, load)
-    return report
+    landed = screen(store, entity, batch, on_reject)
+    report.landed_rows, report.rejected_rows = landed["rows"], landed["rejected"]
+    report.logged_rows = append_to_log(store, entity)
+    report.silver_rows_written = update_silver(store, entity)
+    return check_and_publish(store, entity, report, mask_env, checks)
 
 
-def rebuild_silver(store, entity: Entity) -> None:
-    """Rewrite the whole silver table from the stored log; the log is only read."""
-    fresh = recut(entity, read_log(store, entity))
-    store.replace(fresh, "silver_rebuilt", entity.table)
-
-
-def refuse_log_refresh(entity: Entity) -> None:
-    raise FullRefreshRefused(f"the log of {entity.table} is append-only and is never rebuilt")
+def load_or_refuse(store: LayerStore, entity: Entity, batch: DataFrame, **options) -> LoadReport:
+    """As :func:`load_batch`, but a delivery that breaks the declared schema is reported instead of raised."""
+    try:
+        return load_batch(store, entity, batch, **options)
+    except ContractError as error:
+        return LoadReport(entity.table, faults=error.faults)
 
 
 def apply_deliveries(
-    spark: SparkSession,
-    store,
-    entity: Entity,
-    rows: DataFrame,
-    staging_root: str,
-    one_batch: bool = False,
-    on_reject: str = "quarantine",
-    mask_env: str | None = None,
+    store: LayerStore, entity: Entity, rows: DataFrame, one_batch: bool = False, on_reject: str = "quarantine", **options
 ) -> list[LoadReport]:
     """Load the deliveries in ``rows`` in delivery order, each as its own batch, or all as one batch."""
-    from tidemark.sources.snapshots import delivery, delivery_times
+    batches = [rows] if one_batch else [delivery(rows, t) for t in delivery_times(rows)]
+    return [load_batch(store, entity, batch, on_reject, **options) for batch in batches]
 
-    if one_batch:
-        return [load_batch(store, entity, rows, staging_root, on_reject, mask_env)]
-    return [
-        load_batch(store, entity, delivery(rows, t), staging_root, on_reject, mask_env) for t in delivery_times(rows)
-    ]
+
+def recover(store: LayerStore, entities: Sequence[Entity], mask_env: str | None = None) -> list[LoadReport]:
+    """Rebuild silver, gold and the serving views of ``entities`` in place from their logs, in this order.
+
+    Each entity is checked before it is published. The logs are only read. Rebuilding twice gives the same tables.
+    """
+    reports = []
+    for entity in entities:
+        report = LoadReport(entity.table, silver_rows_written=rebuild_silver(store, entity))
+        report.failed_checks = [name for name, rows in silver_checks(entity, read_silver(store, entity)).items() if rows]
+        if not report.failed_checks:
+            report.gold_rows, report.published = publish(store, entity, mask_env), True
+        reports.append(report)
+    return reports

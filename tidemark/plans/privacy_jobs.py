@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tidemark.entities import CUSTOMERS
 from tidemark.functions.hashing import pseudonymise
 from tidemark.plans.common import entity_current
+from tidemark.plans.load_jobs import open_store
+from tidemark.plans.loads import apply_deliveries, serving_name
+from tidemark.sources.snapshots import read_entity
 
 
 def mask_columns(df: DataFrame, columns: list[str], env: str) -> DataFrame:
@@ -35,10 +38,10 @@ def masked_customers(spark: SparkSession, base_dir: str, env: str = "dev") -> Da
 
 
 def masked_serving_summary(spark: SparkSession, base_dir: str, env: str = "dev") -> DataFrame:
-    """Customers and distinct pseudonymised surnames per country in the masked serving view."""
-    pii = [CUSTOMERS.clean_name(c) for c in CUSTOMERS.pii]
-    view = mask_columns(current_customers(spark, base_dir), pii, env)
-    return view.groupBy("country").agg(
+    """Load all customers, publish them masked, and count customers and distinct surnames per country in the view."""
+    store = open_store(spark, "masked")
+    apply_deliveries(store, CUSTOMERS, read_entity(spark, base_dir, CUSTOMERS), one_batch=True, mask_env=env)
+    return store.view(serving_name(CUSTOMERS)).groupBy("country").agg(
         F.count(F.lit(1)).alias("customers"), F.count_distinct("surname").alias("distinct_surnames")
     )
 

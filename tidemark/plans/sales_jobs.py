@@ -56,13 +56,13 @@ def sales_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publish_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the sales table to gold, check that each line stands once, and point ``serving_sales`` at it."""
-    store, _ = open_store(spark, "sales")
+    store = open_store(spark, "sales")
     store.replace(sales_lines(spark, base_dir), "gold", "sales")
     sales = store.read("gold", "sales")
     if duplicate_keys(sales, ["order_key", "line_number"]).limit(1).count():
         raise DuplicateSalesError("an order line stands in the sales table more than once")
-    sales.createOrReplaceTempView("serving_sales")
-    return spark.table("serving_sales")
+    store.publish_view("serving_sales", "gold", "sales")
+    return store.view("serving_sales")
 
 
 def revenue_rollup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ are stamped from the data, never from the clock.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
@@ -34,12 +36,12 @@ def start_snapshot_stream(
     entity: Entity,
     source_dir: str,
     store,
-    staging_root: str,
     checkpoint_dir: str,
     files_per_batch: int = 1000,
     available_now: bool = True,
+    after_batch: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
-    """Start the ingest stream of ``entity`` files arriving under ``source_dir``."""
+    """Start the ingest stream of ``entity`` files arriving under ``source_dir``; ``after_batch`` runs after each load."""
     stream = (
         spark.readStream.schema(file_schema(entity))
         .option("maxFilesPerTrigger", files_per_batch)
@@ -50,9 +52,10 @@ def start_snapshot_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            load_batch(store, entity, batch, staging_root, on_reject="quarantine")
+            load_batch(store, entity, batch, on_reject="quarantine")
         finally:
             batch.unpersist()
+        after_batch()
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
