@@ -5,7 +5,9 @@ sketch, cut into blocks; a block is kept as the XOR of its elements' codes. The
 two sketches differ is at most their Hamming distance, and so at most the number of elements that are in
 one set only. A Jaccard similarity of at least ``similar``/100 bounds that number by
 ``D = (100 - similar) * (size_a + size_b) / (100 + similar)``, so of ``D + 1 + spare`` blocks at least
-``1 + spare`` agree. Texts join on agreeing blocks within size bands, and full sets decide.
+``1 + spare`` agree. Texts join on agreeing blocks within size bands. Texts that meet are first compared by
+short sketches: if their Hamming distance is above ``D``, they can't link. Full sets are built for the
+others only, and decide.
 
 Every text leaves out its ``spare`` weakest blocks (fewest elements). Agreeing blocks are equally strong
 in both texts, so the strongest agreeing one is never left out on either side: nothing is lost, while
@@ -14,7 +16,7 @@ near-empty blocks, which unrelated texts share, are gone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ from tidemark.session import new_run_dir
 #: Bits of the filter that limits the second reading of texts to candidates; 2 MB at any corpus size.
 FILTER_BITS = 24
 _CHUNK_ROWS = 1 << 21
+#: Least width of a sketch in bits.
+_SKETCH = 2048
 #: Sets of one group that are compared with each other in one step.
 _BLOCK = 256
 
@@ -121,14 +125,37 @@ def _signatures(ngram: int, similar: int):
     return run
 
 
-def _candidate_sets(ngram: int, bits: np.ndarray):
+def parity_sketch(codes: np.ndarray) -> np.ndarray:
+    """Bits flipped once per set element, packed; at least two bits per element, so that few flips cancel out."""
+    width = max(_SKETCH, 1 << (2 * len(codes)).bit_length())
+    flips = np.bincount((codes & U64(width - 1)).astype(np.int64), minlength=width)
+    return np.packbits((flips & 1).astype(np.uint8), bitorder="little")
+
+
+def fold(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The sketch as if built with ``size`` bytes; distances can only shrink."""
+    while len(sketch) > size:
+        sketch = sketch[: len(sketch) // 2] ^ sketch[len(sketch) // 2 :]
+    return sketch
+
+
+def hamming(a: np.ndarray, b: np.ndarray) -> int:
+    """Number of differing bits, at most the number of elements that are in one set only."""
+    size = min(len(a), len(b))
+    return int(np.bitwise_count(fold(a, size) ^ fold(b, size)).sum())
+
+
+def _candidates(ngram: int, bits: np.ndarray, pack: Callable[[np.ndarray], np.ndarray]):
+    """Size and ``pack``-ed set of every text that the filter ``bits`` lets through."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             cell = mix(batch.column("id").to_numpy(zero_copy_only=False).astype(np.int64).view(U64)) >> U64(64 - FILTER_BITS)
             wanted = (bits[(cell >> U64(3)).astype(np.int64)] >> (cell & U64(7)).astype(np.uint8)) & 1
             batch = batch.filter(pa.array(wanted.astype(bool)))
-            sets = [codes.tobytes() for codes in _sets(batch, ngram)]
-            yield pa.record_batch([batch.column("id"), pa.array(sets, pa.binary())], ["id", "codes"])
+            sets = [(len(codes), pack(codes).tobytes()) for codes in _sets(batch, ngram)]
+            sizes, packed = zip(*sets, strict=True) if sets else ((), ())
+            yield pa.record_batch([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())], ["id", "size", "packed"])
 
     return run
 
@@ -153,10 +180,40 @@ def _linked(codes: np.ndarray, other: np.ndarray, similar: int) -> bool:
     return 100 * common >= similar * (len(codes) + len(other) - common)
 
 
+def _near_pivots(similar: int):
+    """Whether the sketches of a text and its pivot leave room for a link."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch.column("packed"), batch.column("pivot_packed"), strict=True)
+            apart = np.array([hamming(*(np.frombuffer(x.as_buffer(), np.uint8) for x in pair)) for pair in pairs], np.int64)
+            sizes = batch.column("size").to_numpy() + batch.column("pivot_size").to_numpy()
+            near = apart * (100 + similar) <= sizes * (100 - similar)
+            yield batch.select(["node", "pivot"]).append_column("near", pa.array(near))
+
+    return run
+
+
+def _near_in_cell(similar: int):
+    """Those texts of one cell whose sketches leave room for a link with another text of it."""
+
+    def run(table: pa.Table) -> pa.Table:
+        sketches = [np.frombuffer(x.as_buffer(), np.uint8) for x in table.column("packed")]
+        size = min(map(len, sketches))
+        bits = np.unpackbits(np.stack([fold(x, size) for x in sketches]), axis=1).astype(np.float32) * 2 - 1
+        apart = (8 * size - bits @ bits.T) / 2
+        sizes = table.column("size").to_numpy()
+        near = apart * (100 + similar) <= (sizes[:, None] + sizes) * (100 - similar)
+        np.fill_diagonal(near, False)
+        return table.select(["node", "pivot", "low", "high"]).filter(pa.array(near.any(1)))
+
+    return run
+
+
 def _pivot_links(similar: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = zip(batch.column("codes"), batch.column("pivot_codes"), strict=True)
+            sets = zip(batch.column("packed"), batch.column("pivot_packed"), strict=True)
             linked = [_linked(np.frombuffer(x.as_buffer(), U64), np.frombuffer(p.as_buffer(), U64), similar) for x, p in sets]
             yield batch.select(["node", "pivot"]).append_column("linked", pa.array(linked, pa.bool_()))
 
@@ -168,7 +225,7 @@ def _block_links(similar: int):
 
     def run(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_numpy()
-        sets = [np.frombuffer(x.as_buffer(), U64) for x in table.column("codes")]
+        sets = [np.frombuffer(x.as_buffer(), U64) for x in table.column("packed")]
         sizes = np.array([len(x) for x in sets])
         _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         row = np.repeat(np.arange(len(sets)), sizes)
@@ -195,6 +252,24 @@ def _block_links(similar: int):
     return run
 
 
+class Candidates:
+    """Sketches or sets of chosen texts, built from the texts and stored."""
+
+    def __init__(self, texts: DataFrame, ngram: int, folder: str):
+        self.texts, self.ngram, self.folder = texts, ngram, folder
+
+    def packed(self, nodes: DataFrame, pack: Callable[[np.ndarray], np.ndarray], name: str) -> DataFrame:
+        """``id``, ``size`` and ``packed`` of all ``nodes``, and of a few other texts that the filter lets through."""
+        run = _candidates(self.ngram, _filter_bits(nodes.distinct()), pack)
+        self.texts.mapInArrow(run, "id long, size long, packed binary").write.parquet(f"{self.folder}/{name}")
+        return self.texts.sparkSession.read.parquet(f"{self.folder}/{name}")
+
+
+def _with_both(pairs: DataFrame, packed: DataFrame) -> DataFrame:
+    joined = pairs.join(packed.toDF("node", "size", "packed"), "node")
+    return joined.join(packed.toDF("pivot", "pivot_size", "pivot_packed"), "pivot")
+
+
 def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ngram: int = 3, similar: int = 90) -> DataFrame:
     """Group texts whose n-gram sets have a Jaccard similarity of at least ``similar`` per cent.
 
@@ -238,25 +313,35 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ends = ends.join(same, "id").select("key", F.col("same").alias("node")).distinct()
     ends.write.parquet(f"{folder}/ends")
     ends = spark.read.parquet(f"{folder}/ends")
-    bits = _filter_bits(ends.select("node").distinct())
-    texts.mapInArrow(_candidate_sets(ngram, bits), "id long, codes binary").write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
+    texts_of = Candidates(texts, ngram, folder)
+    sketches = texts_of.packed(ends.select("node"), parity_sketch, "sketches")
 
     pivots = ends.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     pairs = ends.join(pivots, "key").where("node != pivot").select("node", "pivot").distinct()
-    joined = pairs.join(sets.toDF("node", "codes"), "node").join(sets.toDF("pivot", "pivot_codes"), "pivot")
-    joined.mapInArrow(_pivot_links(similar), "node long, pivot long, linked boolean").write.parquet(f"{folder}/compared")
-    compared = spark.read.parquet(f"{folder}/compared")
-
-    # Texts that met under one pivot without all linking with it are compared block by block.
+    met = _with_both(pairs, sketches).mapInArrow(_near_pivots(similar), "node long, pivot long, near boolean")
+    met.write.parquet(f"{folder}/met")
+    met = spark.read.parquet(f"{folder}/met")
+
+    near = met.where("near").select("node", "pivot")
+    sets = texts_of.packed(near.select("node").union(near.select("pivot")), np.asarray, "pivot_sets")
+    linked = _with_both(near, sets).mapInArrow(_pivot_links(similar), "node long, pivot long, linked boolean")
+    linked.write.parquet(f"{folder}/compared")
+    compared = spark.read.parquet(f"{folder}/compared").union(met.where("not near"))
+
+    # Texts that met under one pivot without all linking with it are compared block by block: first their
+    # sketches, then the sets of those that are near another text.
     open_pivots = compared.groupBy("pivot").agg(F.count("*").alias("n"), F.min("linked").alias("done")).where("n > 1 and not done")
     blocks = F.ceil(F.col("n") / _BLOCK).cast("int")
-    met = compared.select("node", "pivot").join(open_pivots, "pivot")
-    met = met.select("node", "pivot", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
-    cells = met.select("node", "pivot", "block", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
+    under = compared.select("node", "pivot").join(open_pivots, "pivot")
+    under = under.select("node", "pivot", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
+    cells = under.select("node", "pivot", "block", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
     cells = cells.select("node", "pivot", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    cells = cells.join(sets.toDF("node", "codes"), "node")
-    rest = cells.groupBy("pivot", "low", "high").applyInArrow(_block_links(similar), "node long, pivot long")
+    cell = ["pivot", "low", "high"]
+    close = cells.join(sketches.withColumnRenamed("id", "node"), "node").groupBy(*cell)
+    close.applyInArrow(_near_in_cell(similar), "node long, pivot long, low int, high int").write.parquet(f"{folder}/close")
+    close = spark.read.parquet(f"{folder}/close")
+    sets = texts_of.packed(close.select("node"), np.asarray, "cell_sets")
+    rest = close.join(sets.withColumnRenamed("id", "node"), "node").groupBy(*cell).applyInArrow(_block_links(similar), "node long, pivot long")
     links = compared.where("linked").select("node", "pivot").union(rest)
     groups = connected_components(links, "node", "pivot")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -22,12 +23,13 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.words import flat_bytes, span_codes, text_slices
 
-#: Rules of one round, least uses of a rule, and the greatest number of rounds.
-RULES, LEAST, ROUNDS = 4096, 8, 5
+#: Least uses of a pair that becomes a rule.
+LEAST = 8
 _KNOWN_SPANS = 1_000_000
 #: New spans that are encoded as one text.
 _JOINED = 1024
 _SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+_PLAIN = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
 _BLOCK_SCHEMA = "part int, before long, ids array<long>, lengths array<int>, tokens long, first_symbol int, rules binary, spans binary, symbols binary"
 
 
@@ -37,10 +39,11 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
 
 
 class SpanEncoder:
-    """Encodes texts by their distinct spans: white space and the characters up to the next white space.
+    """Encodes texts by their distinct spans: white space and the characters up to the next white space or mark.
 
     Byte-level splitting never joins a character with white space after it, so a text's ids are those of
-    its spans. Each distinct span is encoded once and remembered, up to a fixed number of spans. Texts that
+    its spans. Spans also end between an ASCII letter or digit and a punctuation mark, if the tokenizer always
+    splits there; words then are the same spans whatever follows them. Each distinct span is encoded once and remembered, up to a fixed number of spans. Texts that
     contain the name of an added token are encoded whole, because such names are cut out before splitting.
     """
 
@@ -55,6 +58,9 @@ class SpanEncoder:
         self.widths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for piece, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
             self.widths[number] = len(piece)
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else None
+        self.marks = np.zeros(256, bool)
+        self.marks[[ord(c) for c in string.punctuation if split and all(split(x + c + x)[0][0] == x for x in "a1")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -124,15 +130,15 @@ class SpanEncoder:
             raise ValueError("the tokenizer file does not split texts into pieces of their bytes")
         return ids, np.diff(last, prepend=-1)
 
-    @staticmethod
-    def _starts(flat: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Text starts, and white space after a character that is surely none itself."""
+    def _starts(self, flat: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Text starts, marks after a letter or digit, and white space after a character that is surely none itself."""
         space = _SPACE[flat]
         cut = space.copy()
         cut[1:] &= ~space[:-1]
         wide = np.flatnonzero(cut[2:] & (flat[1:-1] >= 128)) + 2 if len(flat) > 2 else np.zeros(0, np.int64)
         # U+0085, U+00A0 and the spaces from U+1680 to U+3000 begin with these bytes
         cut[wide[(flat[wide - 2] == 0xC2) | ((flat[np.maximum(wide - 3, 0)] >= 0xE1) & (flat[np.maximum(wide - 3, 0)] <= 0xE3))]] = False
+        cut[1:] |= self.marks[flat[1:]] & _PLAIN[flat[:-1]]
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         return np.flatnonzero(cut)
 
@@ -144,42 +150,68 @@ def shared_encoder(tokenizer_file: str) -> SpanEncoder:
 
 
 def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Replace frequent pairs: (symbols, rules as pairs, ids that each rule stands for)."""
-    seq, rules, spans = ids.astype(np.int64), [np.zeros((0, 2), np.int64)], np.zeros(0, np.int64)
-    for _ in range(ROUNDS):
-        pairs = (seq[:-1] << 32) | seq[1:]
-        ordered = np.sort(pairs)
+    """Replace frequent pairs until none pays off: (symbols, rules as pairs, ids that each rule stands for).
+
+    A pair that is too rare can't become frequent again, so later rounds count only the places where a pair
+    was frequent or has a new symbol.
+    """
+    seq, rules, spans, symbols = ids.astype(np.int64), [np.zeros((0, 2), np.int64)], np.ones(first_symbol, np.int64), first_symbol
+    at = np.arange(len(seq) - 1)
+    while len(at):
+        ordered, order = _sorted_with_places((seq[at] << 32) | seq[at + 1], symbols)
         edge = run_starts(ordered)
         uses = np.diff(edge, append=len(ordered))
-        top = np.argsort(-uses, kind="stable")[:RULES]
-        top = top[uses[top] >= LEAST]
-        if not len(top):
-            break
-        chosen = np.sort(ordered[edge[top]])
-        weight = uses[np.searchsorted(ordered[edge], chosen)]
-        # pairs that are not chosen get the number after the last rule, which gains nothing
-        rule = pc.index_in(pa.array(pairs), value_set=pa.array(chosen)).fill_null(len(chosen)).to_numpy()
-        gain = np.append(weight, 0)[rule]
-        # of overlapping pairs the more frequent one is replaced, of equal ones the left one
-        take = gain > 0
-        take[1:] &= gain[1:] > gain[:-1]
-        take[:-1] &= gain[:-1] >= gain[1:]
-        used = np.bincount(rule[take], minlength=len(chosen))
-        kept = used >= LEAST // 2
-        take &= np.append(kept, False)[rule]
+        often = uses >= LEAST
+        pair, uses = ordered[edge[often]], uses[often]
+        number = np.full(len(at), -1)
+        number[order[np.repeat(often, np.diff(edge, append=len(ordered)))]] = np.repeat(np.arange(len(pair)), uses)
+        at, number = at[number >= 0], number[number >= 0]
+        take = _apart(at, uses[number])
+        kept = np.bincount(number[take], minlength=len(pair)) >= LEAST // 2
         if not kept.any():
             break
-        name = np.cumsum(kept) - 1 + first_symbol + len(spans)
-        pair = np.stack([chosen[kept] >> 32, chosen[kept] & 0xFFFFFFFF], 1)
-        size = np.append(np.ones(first_symbol, np.int64), spans)[pair].sum(1)
-        at = np.flatnonzero(take)
-        seq[at] = name[rule[at]]
-        seq = np.delete(seq, at + 1)
+        take &= kept[number]
+        name = np.cumsum(kept) - 1 + symbols
+        pair = np.stack([pair[kept] >> 32, pair[kept] & 0xFFFFFFFF], 1)
         rules.append(pair)
-        spans = np.append(spans, size)
-        if len(at) * 50 < len(seq):
-            break
-    return seq, np.concatenate(rules), spans
+        spans = np.append(spans, spans[pair].sum(1))
+        symbols += len(pair)
+        done = at[take]
+        seq[done] = name[number[take]]
+        stay = np.ones(len(seq), bool)
+        stay[done + 1] = False
+        # frequent pairs that are still there are counted again, and those on both sides of new symbols
+        live = np.zeros(len(seq), bool)
+        live[at] = True
+        live[done[done > 0] - 1] = True
+        ends = done[done > 1]
+        live[ends[~stay[ends - 1]] - 2] = True
+        seq, live = seq[stay], live[stay]
+        at = np.flatnonzero(live[:-1])
+    return seq, np.concatenate(rules), spans[first_symbol:]
+
+
+def _sorted_with_places(pairs: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs in order and where each stood. Sorting numbers that hold both is several times as fast as an argsort."""
+    width, room = int(symbols).bit_length(), len(pairs).bit_length()
+    if 2 * width + room > 63:
+        order = np.argsort(pairs)
+        return pairs[order], order
+    both = np.sort(((pairs >> 32 << width | pairs & 0xFFFFFFFF) << room) | np.arange(len(pairs)))
+    found = both >> room
+    return found >> width << 32 | found & ((1 << width) - 1), both & ((1 << room) - 1)
+
+
+def _apart(at: np.ndarray, gain: np.ndarray) -> np.ndarray:
+    """Which pairs to replace so that none overlap: the one that gains more, every other one among equals."""
+    beside = np.diff(at) == 1
+    free = np.ones(len(at), bool)
+    free[1:] &= ~beside | (gain[:-1] <= gain[1:])
+    free[:-1] &= ~beside | (gain[1:] <= gain[:-1])
+    first = free.copy()
+    first[1:] &= ~(beside & free[:-1] & (gain[1:] == gain[:-1]))
+    place = np.arange(len(at))
+    return free & ((place - np.maximum.accumulate(np.where(first, place, 0))) % 2 == 0)
 
 
 def expand(symbols: np.ndarray, first_symbol: int, rules: np.ndarray) -> np.ndarray:
