@@ -16,6 +16,15 @@ from tidemark.session import new_run_dir
 MIX_POWER = 0.9
 #: Share of all characters that mixing keeps.
 MIX_SHARE = 0.9
+ROW = "_document_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a number of their own each, in stored order, so that repeated and NULL ids stay apart.
+
+    The stored files and their split into tasks settle the numbers; reading them again gives the same ones.
+    """
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -30,15 +39,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80 % of its five-word shingles."""
-    groups = parity_join.jaccard_groups(docs, ngram=5, similar=80)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each group that shares 80 % of its five-word shingles."""
+    rows = numbered(docs)
+    groups = parity_join.jaccard_groups(rows, ROW, ngram=5, similar=80)
+    return rows.join(groups.where(F.col(ROW) != F.col("component_id")).select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Leave out documents of which benchmark passages make up 5 % or more."""
-    found = contamination.find_contamination(docs, jobs.read_table(spark, base_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = contamination.find_contamination(rows, jobs.read_table(spark, base_dir, "benchmark"), ROW)
+    return rows.join(found.where("contaminated").select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
