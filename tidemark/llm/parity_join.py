@@ -29,7 +29,8 @@ from tidemark.session import new_run_dir
 
 #: Bits of the filter that limits the second reading of texts to candidates; 2 MB at any corpus size.
 FILTER_BITS = 24
-_CHUNK_ROWS = 1 << 21
+#: Block keys that a task gathers before it sends them on, and bytes of text worked on at a time.
+_CHUNK_ROWS, _SLICE = 1 << 19, 1 << 21
 #: Least width of a sketch in bits.
 _SKETCH = 2048
 #: Sets of one group that are compared with each other in one step.
@@ -85,7 +86,7 @@ def _blocks(codes: np.ndarray, band: int, most: int) -> np.ndarray:
 
 def _fingerprints(ngram: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=_SLICE):
             rows = [(len(codes), *_fingerprint(codes)) for codes in _sets(batch, ngram)]
             size, one, two = np.array(rows, np.int64).reshape(-1, 3).T
             yield pa.record_batch([batch.column("id"), pa.array(size), pa.array(one), pa.array(two)], ["id", "size", "one", "two"])
@@ -106,7 +107,7 @@ def _stars(key: np.ndarray, member: np.ndarray) -> pa.RecordBatch:
 def _signatures(ngram: int, similar: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, members, rows, seen = [], [], 0, set()
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=_SLICE):
             for doc, codes in zip(batch.column("id").to_pylist(), _sets(batch, ngram), strict=True):
                 mark = _fingerprint(codes)
                 if mark in seen:
@@ -149,7 +150,7 @@ def _candidates(ngram: int, bits: np.ndarray, pack: Callable[[np.ndarray], np.nd
     """Size and ``pack``-ed set of every text that the filter ``bits`` lets through."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=_SLICE):
             cell = mix(batch.column("id").to_numpy(zero_copy_only=False).astype(np.int64).view(U64)) >> U64(64 - FILTER_BITS)
             wanted = (bits[(cell >> U64(3)).astype(np.int64)] >> (cell & U64(7)).astype(np.uint8)) & 1
             batch = batch.filter(pa.array(wanted.astype(bool)))

@@ -64,7 +64,8 @@ class SpanEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        # span codes in order, and for each the number of its entry in lengths
+        self.codes, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def encode(self, flat: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,22 +98,28 @@ class SpanEncoder:
         order = np.argsort(codes)
         codes = codes[order]
         edge = run_starts(codes)
-        if len(self.slots) > _KNOWN_SPANS:
+        if len(self.codes) > _KNOWN_SPANS:
             self._forget()
-        keys = codes[edge].tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.slots]
-        if new:
+        keys = codes[edge]
+        at = np.searchsorted(self.codes, keys)
+        known = np.append(self.codes, np.uint64(0))[at] == keys
+        known &= at < len(self.codes)
+        slots = np.append(self.slots, 0)[at]
+        new = np.flatnonzero(~known)
+        if len(new):
             first = order[edge[new]]
             begin, end = starts[first], np.append(starts[1:], len(flat))[first]
             # after a character that is surely no white space, a span that begins with white space can be joined
             alone = ~_SPACE[flat[begin]] | _SPACE[flat[end - 1]] | (flat[end - 1] >= 128)
             by_kind = np.argsort(alone, kind="stable")
             found, lengths = self._encode_spans(flat.tobytes(), begin[by_kind], end[by_kind], int((~alone).sum()))
-            known = len(self.slots)
-            self.slots.update(zip((keys[new[i]] for i in by_kind.tolist()), range(known, known + len(new)), strict=True))
+            slots[new[by_kind]] = len(self.lengths) + np.arange(len(new))
+            merged = np.append(self.codes, keys[new])
+            ordered = np.argsort(merged, kind="stable")
+            self.codes, self.slots = merged[ordered], np.append(self.slots, slots[new])[ordered]
             self.ids, self.lengths = np.append(self.ids, found), np.append(self.lengths, lengths)
         slot = np.empty(len(codes), np.int64)
-        slot[order] = np.repeat(np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys)), np.diff(edge, append=len(codes)))
+        slot[order] = np.repeat(slots, np.diff(edge, append=len(codes)))
         length, begin = self.lengths[slot], (np.cumsum(self.lengths) - self.lengths)[slot]
         done = np.append(0, np.cumsum(length))
         ids = self.ids[np.repeat(begin - done[:-1], length) + np.arange(done[-1])]
