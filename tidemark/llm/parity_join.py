@@ -4,14 +4,15 @@ A text is the set of its distinct runs of ``ngram`` words. Each set element flip
 sketch, cut into blocks; a block is kept as the XOR of its elements' codes. The number of blocks in which
 two sketches differ is at most their Hamming distance, and so at most the number of elements that are in
 one set only. A Jaccard similarity of at least ``similar``/100 bounds that number by
-``D = (100 - similar) * (size_a + size_b) / (100 + similar)``, so of ``D + 1 + spare`` blocks at least
-``1 + spare`` agree. Texts join on agreeing blocks within size bands. Texts that meet are first compared by
+``D = (100 - similar) * (size_a + size_b) / (100 + similar)``, so of ``D + 1 + 2 * spare`` blocks at least
+``1 + 2 * spare`` agree. Texts join on agreeing blocks within size bands. Texts that meet are first compared by
 short sketches: if their Hamming distance is above ``D``, they can't link. Full sets are built for the
 others only, and decide.
 
 Every text leaves out its ``spare`` weakest blocks (fewest elements). Agreeing blocks are equally strong
-in both texts, so the strongest agreeing one is never left out on either side: nothing is lost, while
-near-empty blocks, which unrelated texts share, are gone.
+in both texts, so the strongest agreeing ones are never left out on either side: nothing is lost, while
+near-empty blocks, which unrelated texts share, are gone. In the same way, every text then leaves out the
+``spare`` blocks that most texts share, such as those of a common passage.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ _CHUNK_ROWS, _SLICE = 1 << 19, 1 << 21
 #: Least width of a sketch in bits.
 _SKETCH = 2048
 #: Sets of one group that are compared with each other in one step.
-_BLOCK = 256
+_BLOCK = 1024
 
 
 def _sets(batch: pa.RecordBatch, ngram: int) -> Iterator[np.ndarray]:
@@ -70,10 +71,14 @@ def _bands(size: int, similar: int) -> Iterator[tuple[int, int]]:
         low, band = high, band + 1
 
 
+def _spare(most: int) -> int:
+    return max(2, most // 5)
+
+
 def _blocks(codes: np.ndarray, band: int, most: int) -> np.ndarray:
-    """Join keys of the set's ``most + 1`` strongest blocks."""
-    spare = max(2, most // 4)
-    n = most + 1 + spare
+    """Join keys of all but the set's weakest blocks."""
+    spare = _spare(most)
+    n = most + 1 + 2 * spare
     # codes are sorted, so each block is a run of them
     edges = np.searchsorted(codes, (np.arange(n, dtype=U64) * U64((1 << 64) // n)))
     edges = np.append(edges, len(codes))
@@ -84,12 +89,15 @@ def _blocks(codes: np.ndarray, band: int, most: int) -> np.ndarray:
     return keys[np.argpartition(order, spare)[spare:]]
 
 
-def _fingerprints(ngram: int):
+def _fingerprints(ngram: int, similar: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=_SLICE):
-            rows = [(len(codes), *_fingerprint(codes)) for codes in _sets(batch, ngram)]
-            size, one, two = np.array(rows, np.int64).reshape(-1, 3).T
-            yield pa.record_batch([batch.column("id"), pa.array(size), pa.array(one), pa.array(two)], ["id", "size", "one", "two"])
+            rows = [
+                (len(codes), min((_spare(most) for _, most in _bands(len(codes), similar)), default=0), *_fingerprint(codes))
+                for codes in _sets(batch, ngram)
+            ]
+            columns = np.array(rows, np.int64).reshape(-1, 4).T
+            yield pa.record_batch([batch.column("id"), *map(pa.array, columns)], ["id", "size", "spare", "one", "two"])
 
     return run
 
@@ -291,12 +299,12 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     folder = new_run_dir(spark, "jaccard")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
-    texts.mapInArrow(_fingerprints(ngram), "id long, size long, one long, two long").write.parquet(f"{folder}/marks")
+    texts.mapInArrow(_fingerprints(ngram, similar), "id long, size long, spare long, one long, two long").write.parquet(f"{folder}/marks")
     marks = spark.read.parquet(f"{folder}/marks")
     whole = ["size", "one", "two"]
     classes = marks.where("size > 0 and id is not null").groupBy(*whole).agg(F.min("id").alias("same"))
     first_equal = F.when(F.col("id").isNotNull(), F.coalesce("same", "id"))
-    marks.join(classes, whole, "left").select("id", "size", first_equal.alias("same")).write.parquet(f"{folder}/texts")
+    marks.join(classes, whole, "left").select("id", "size", "spare", first_equal.alias("same")).write.parquet(f"{folder}/texts")
     sized = spark.read.parquet(f"{folder}/texts")
     same = sized.select("id", "same")
 
@@ -312,6 +320,13 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Members as first texts of equal sets; only keys that still join two of them matter.
     ends = members.select("key", "id").union(members.select("key", F.col("first").alias("id")))
     ends = ends.join(same, "id").select("key", F.col("same").alias("node")).distinct()
+    ends.write.parquet(f"{folder}/all_ends")
+    ends = spark.read.parquet(f"{folder}/all_ends")
+    # Every text leaves out its most widely shared keys.
+    shared = ends.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    widest = Window.partitionBy("node").orderBy(F.desc("n"), "key")
+    ends = ends.join(shared, "key").withColumn("place", F.row_number().over(widest))
+    ends = ends.join(sized.select(F.col("id").alias("node"), "spare"), "node").where("place > spare").select("key", "node")
     ends.write.parquet(f"{folder}/ends")
     ends = spark.read.parquet(f"{folder}/ends")
     texts_of = Candidates(texts, ngram, folder)
