@@ -40,6 +40,13 @@ def test_embedding_links(spark):
     assert embedding_links.link_embeddings(frame.limit(0)).count() == 0
 
 
+def test_embedding_links_of_repeated_and_null_ids(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (1, [0.0, 1.0], 0), (None, [1.0, 0.01], 0), (None, [-1.0, 0.0], 0), (4, None, 0), (4, [0.01, 1.0], 0)]
+    got = embedding_links.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    want = [(0, 0, 0, True), (0, 1, 1, False), (1, 1, 1, True), (1, 2, 1, True), (1, 2, 1, True), (4, 0, 4, True), (4, 2, 1, False)]
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in got) == want
+
+
 def test_mixing_reaches_targets(spark):
     rows = [(i, "hot" if i % 3 else f"s{i % 4}", "en" if i % 7 else None) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, lang string")

@@ -201,3 +201,20 @@ def test_secrets(spark):
     assert [(s.start, s.kind, s.stop) for s in got[3].spans] == [(0, 0, 43), (11, 2, 43)]
     assert [tuple(x) for x in got[3].live] == [(11, 43)]
     assert not got[4].spans and not got[5].spans and not got[6].spans
+
+
+def test_secrets_of_repeated_ids_and_many_matches(spark):
+    # Credentials are made up for this test.
+    many = " ".join(f"token=é{i} token=abc{i:06d}" for i in range(1000))
+    rows = [(1, f"token={'a1b2c3' * 4}", "s"), (1, "nothing", "s"), (None, f"token={'d4e5f6' * 4}", "s"), (2, many, "t")]
+    got = secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()
+    assert sorted((r.doc_id or 0, len(r.spans), len(r.live)) for r in got) == [(0, 2, 1), (1, 0, 0), (1, 2, 1), (2, 1000, 1000)]
+    want = [m.span() for m in re.finditer("token=abc[0-9]+", many)]
+    assert next([(s.start, s.stop) for s in r.spans] for r in got if r.doc_id == 2) == want
+
+
+def test_language_of_a_text_ignores_its_neighbours(spark, small_dir):
+    model = language.train(spark.read.parquet(f"{small_dir}/documents.parquet"))
+    texts = ["de", "the", "de", "é", "de", "", "de"]
+    got = language.predict(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1), model).collect()
+    assert len({(r.lang_pred, round(r.score, 9)) for r in got if texts[r.doc_id] == "de"}) == 1

@@ -88,17 +88,20 @@ def link_embeddings(
     Returns ``id_col``, ``n_links`` (vectors linked directly), ``component_id`` (smallest id reachable) and
     ``kept`` (it is its own component id) for every row. Vectors that are NULL, all zero, or hold a NULL or
     non-finite value link with nothing, nor do those with a NULL label. Equal vectors are one class from the
-    start, so any number of copies costs one hash entry. Ids must not be NULL or repeated. Pairs are found with high
-    probability, never below the threshold; more ``tables`` find more.
+    start, so any number of copies costs one hash entry. Rows with repeated ids stay rows of their own, and
+    one with a NULL id takes part without naming a component. Pairs are found with high probability, never
+    below the threshold; more ``tables`` find more.
     """
     shared_dir(vectors.sparkSession)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))
-    usable = "label is not null and size(vector) > 0 and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vector, x -> x != 0)"
+    usable = F.coalesce(F.expr(
+        "label is not null and size(vector) > 0 and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vector, x -> x != 0)"
+    ), F.lit(False))
     good = rows.where(usable).withColumn("size", F.size("vector"))
-    classes = good.groupBy("label", "vector", "size").agg(F.min("id").alias("same"), F.count("*").alias("copies")).checkpoint()
-    members = good.join(classes, ["label", "vector", "size"]).select("id", "same")
+    classes = good.groupBy("label", "vector", "size").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
+    classes = classes.withColumn("class", F.monotonically_increasing_id()).checkpoint()
 
-    one = classes.select(F.col("same").alias("id"), "label", "size", "vector")
+    one = classes.select(F.col("class").alias("id"), "label", "size", "vector")
     kind = one.schema["label"].dataType.simpleString()
     entries = one.mapInArrow(_buckets(tables, seed), f"id long, label {kind}, size int, buckets array<long>")
     entries = entries.select("id", F.explode("buckets").alias("bucket"), "label", "size").checkpoint()
@@ -108,13 +111,15 @@ def link_embeddings(
     joined = pairs.join(found.toDF("a", "left"), "a").join(found.toDF("b", "right"), "b")
     links = joined.mapInArrow(_cosine_links(cosine), "a long, b long").checkpoint()
 
-    copies = classes.select("same", "copies")
-    both = links.union(links.select("b", "a")).join(copies.toDF("b", "copies"), "b")
-    linked = both.groupBy(F.col("a").alias("same")).agg(F.sum("copies").alias("linked"))
-    groups = connected_components(links).toDF("same", "component")
-    result = copies.join(linked, "same", "left").join(groups, "same", "left")
-    result = result.select("same", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"), F.coalesce("component", "same").alias("component_id"))
-    named = members.join(result, "same").drop("same")
-    out = rows.select("id").join(named, "id", "left")
-    component = F.coalesce("component_id", "id")
-    return out.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("id") == component).alias("kept"))
+    both = links.union(links.select("b", "a")).join(classes.select(F.col("class").alias("b"), "copies"), "b")
+    linked = both.groupBy(F.col("a").alias("class")).agg(F.sum("copies").alias("linked"))
+    groups = connected_components(links).toDF("class", "group")
+    named = groups.join(classes.select("class", "least"), "class").groupBy("group").agg(F.min("least").alias("component"))
+    groups = groups.join(named, "group").select("class", "component")
+    result = classes.join(linked, "class", "left").join(groups, "class", "left").select(
+        "label", "vector", "size", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
+        F.coalesce("component", "least").alias("component_id"),
+    )
+    alone = rows.where(~usable).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    out = good.join(result, ["label", "vector", "size"]).select("id", "n_links", "component_id").union(alone)
+    return out.select(F.col("id").alias(id_col), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -33,13 +33,14 @@ class LanguageModel(NamedTuple):
     reliability: np.ndarray
 
 
-def _features(flat: np.ndarray) -> Iterator[np.ndarray]:
-    """Feature numbers of the n-grams that start at each byte, one array per order."""
+def _features(flat: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per order, the feature numbers of the n-grams that start at each byte, and where each text's own n-grams stop."""
     code = np.zeros(len(flat), U64)
     for order in range(1, max(_ORDERS) + 1):
         code = (code[: len(flat) - order + 1] << U64(8)) | _LOWER[flat[order - 1 :]]
         if order in _ORDERS:
-            yield ((mix(code + U64(order << 32))) >> U64(64 - _FEATURE_BITS)).astype(np.int64)
+            stops = np.maximum(offsets[:-1], offsets[1:] - order + 1)
+            yield ((mix(code + U64(order << 32))) >> U64(64 - _FEATURE_BITS)).astype(np.int64), stops
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,8 +51,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = batch.column("lang").to_pylist()
         known = {name: i for i, name in enumerate(sorted(set(names)))}
         lang = np.repeat(np.array([known[x] for x in names], np.int64), np.diff(offsets)) << _FEATURE_BITS
-        for feature in _features(flat):
-            seen = np.bincount(feature + lang[: len(feature)], minlength=len(known) << _FEATURE_BITS).reshape(len(known), -1)
+        for feature, stops in _features(flat, offsets):
+            inside = np.arange(len(feature)) < np.repeat(stops, np.diff(offsets))[: len(feature)]
+            seen = np.bincount((feature + lang[: len(feature)])[inside], minlength=len(known) << _FEATURE_BITS).reshape(len(known), -1)
             for name, i in known.items():
                 counts[name] = counts.get(name, 0) + seen[i]
     for name, seen in counts.items():
@@ -99,8 +101,8 @@ def _predict(model: LanguageModel, closeness: float, text_col: str, returned: li
         for batch in text_slices(batches, text_col, 1 << 20):
             flat, offsets = flat_bytes(batch.column(text_col))
             margins = np.zeros((len(model.weights), batch.num_rows))
-            for feature in _features(flat):
-                low, high = np.minimum(offsets, len(feature))[:-1], np.minimum(offsets, len(feature))[1:]
+            for feature, stops in _features(flat, offsets):
+                low, high = np.minimum(offsets[:-1], len(feature)), np.minimum(stops, len(feature))
                 for bit, weights in enumerate(model.weights):
                     total = np.append(0.0, np.cumsum(weights[feature]))
                     margins[bit] += total[high] - total[low]

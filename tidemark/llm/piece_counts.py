@@ -80,8 +80,9 @@ def count_pieces(automaton: PieceAutomaton, flat: np.ndarray, starts: np.ndarray
     order = np.argsort(starts - ends, kind="stable")
     starts, lengths = starts[order], (ends - starts)[order]
     node, count = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
+    rising = -lengths
     for step in range(int(lengths[0]) if len(lengths) else 0):
-        live = int(np.searchsorted(-lengths, -step))
+        live = int(np.searchsorted(rising, -step))
         at, byte = np.arange(live), flat[starts[:live] + step].astype(np.int64)
         while len(at):
             key = node[at] * 256 + byte
