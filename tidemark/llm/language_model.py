@@ -1,9 +1,8 @@
-"""Text scores from a log-bilinear language model over word classes and corpus word counts.
+"""Text scores from a log-bilinear language model whose vocabulary grows with the corpus.
 
-The most frequent words are classes of their own, all other words share one class and are told apart by
-their corpus counts. A log-bilinear model predicts a word's class from the two classes before it. It is
-fitted with noise-contrastive estimation on class triples counted over all training texts; their number
-has a fixed bound. Matrix products over all contexts then give normalised log-probabilities.
+All words seen often enough have vectors of their own. Every task fits the vectors on its share of the
+training texts by noise-contrastive estimation; Spark then averages them, weighted by how often each task
+met the word. Words without vectors share one place in the model and are told apart by their corpus counts.
 """
 
 from __future__ import annotations
@@ -16,25 +15,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.log_bilinear import Contexts, LogBilinear, Trainer, log_chances, untrained
 from tidemark.llm.words import U64, find_words, flat_bytes, text_slices
 from tidemark.session import new_run_dir
 
-#: Classes: other words, text end, and the most frequent words.
-CLASSES = 128
 #: Words whose counts every task holds; the others are looked up by a join.
 FREQUENT = 1 << 17
+#: Training occurrences from which on such a word has vectors.
+LEAST_COUNT = 20
 _END = U64(1)
 _FLUSH = 2_000_000
 
 
 class ScoringTables(NamedTuple):
-    """What a task needs to score texts: all of bounded size."""
+    """Frequent words by code, with their counts and their numbers in the model: 0 other words, 1 text end."""
 
-    class_words: np.ndarray
-    class_numbers: np.ndarray
-    log_chance: np.ndarray
     words: np.ndarray
     counts: np.ndarray
+    numbers: np.ndarray
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -57,75 +55,78 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
-def _classes(codes: np.ndarray, starts: np.ndarray, words: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each token, and its context number; texts begin after two ends."""
-    place = np.minimum(np.searchsorted(words, codes), len(words) - 1)
-    own = np.where(words[place] == codes, numbers[place], 0)
+def _find(tables: ScoringTables, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each token in the tables, and whether it is there."""
+    place = np.minimum(np.searchsorted(tables.words, codes), len(tables.words) - 1)
+    return place, tables.words[place] == codes
+
+
+def _contexts(own: np.ndarray, starts: np.ndarray) -> Contexts:
+    """Tokens with the two before them; texts begin after two ends."""
     one, two = np.ones_like(own), np.ones_like(own)
     one[1:], two[2:] = own[:-1], own[:-2]
     two[np.minimum(starts[:-1] + 1, len(own) - 1)] = 1
     one[starts[:-1]] = two[starts[:-1]] = 1
-    return own, two * CLASSES + one
+    return Contexts(own, one, two)
 
 
-def _count_triples(words: np.ndarray, numbers: np.ndarray):
+def _learn(tables: ScoringTables, model: LogBilinear, counts: np.ndarray):
+    """Vectors after one pass over a task's texts: a row for each word it met, then one for each class."""
+    width = model.near.shape[1]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES**3, np.int64)
-        for batch in text_slices(batches):
-            own, context = _classes(*_tokens(batch), words, numbers)
-            total += np.bincount(context * CLASSES + own, minlength=len(total))
-        cell = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(cell.astype(np.int32)), pa.array(total[cell])], ["cell", "n"])
+        trainer, met = Trainer(model, counts), np.zeros(len(counts), np.int64)
+        for batch in text_slices(batches, max_bytes=1 << 20):
+            codes, starts = _tokens(batch)
+            place, held = _find(tables, codes)
+            own = np.where(held, tables.numbers[place], 0)
+            trainer.learn(_contexts(own, starts))
+            met += np.bincount(own, minlength=len(met))
+        if not met.any():
+            return
+        at, classes = np.flatnonzero(met), trainer.model.classes
+        words = np.concatenate([x[at] for x in trainer.model[1:4]], 1)
+        rows = np.concatenate([words, np.pad(classes, ((0, 0), (0, 2 * width)))])
+        number = np.concatenate([at, len(met) + np.arange(len(classes))]).astype(np.int32)
+        weight = np.concatenate([met[at], np.full(len(classes), met.sum())])
+        yield pa.record_batch([pa.array(number), pa.array(weight), *map(pa.array, rows.T.copy())], ["number", "n", *_columns(width)])
 
     return run
 
 
-def fit_log_bilinear(triples: np.ndarray, width: int = 24, noise: float = 10.0, steps: int = 100, seed: int = 3) -> np.ndarray:
-    """Log-probabilities (natural) of each class after each context, from counts by context and class.
+def _columns(width: int) -> list[str]:
+    return [f"v{i}" for i in range(3 * width)]
 
-    Noise words are drawn from the class frequencies; their expectation is taken exactly, as a matrix.
-    """
-    triples = triples.astype(np.float32)
-    seen = triples.sum(1)
-    unigram = (triples.sum(0) + 0.5) / (triples.sum() + 0.5 * CLASSES)
-    data = triples / max(seen.sum(), 1)
-    noise_mass = noise * (seen / max(seen.sum(), 1))[:, None] * unigram
-    rng = np.random.default_rng(seed)
-    shapes = {"near": (CLASSES, width), "far": (CLASSES, width), "target": (CLASSES, width)}
-    values = {name: rng.normal(0, 0.1, shape).astype(np.float32) for name, shape in shapes.items()} | {"bias": np.log(unigram)}
-    first, second = ({name: np.zeros_like(x) for name, x in values.items()} for _ in range(2))
-
-    def scores() -> tuple[np.ndarray, np.ndarray]:
-        context = (values["far"][:, None] + values["near"][None]).reshape(-1, width)
-        return context, context @ values["target"].T + values["bias"]
-
-    for step in range(1, steps + 1):
-        context, score = scores()
-        real = 1 / (1 + np.exp(-np.clip(score - np.log(noise * unigram), -30, 30)))
-        slope = noise_mass * real - data * (1 - real)
-        inner = (slope @ values["target"]).reshape(CLASSES, CLASSES, width)
-        slopes = {"far": inner.sum(1), "near": inner.sum(0), "target": slope.T @ context, "bias": slope.sum(0)}
-        for name, g in slopes.items():
-            first[name] += 0.1 * (g - first[name])
-            second[name] += 0.01 * (g * g - second[name])
-            values[name] -= 0.05 * (first[name] / (1 - 0.9**step)) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-8)
-    score = scores()[1].astype(np.float64)
-    score -= score.max(1, keepdims=True)
-    return score - np.log(np.exp(score).sum(1, keepdims=True))
-
-
-def _score(tables: ScoringTables, total: int, distinct: int, other_total: int, other_distinct: int):
-    base, other = np.log10(total + distinct + 1), np.log10(other_total + other_distinct + 1)
+
+def fit_model(training: DataFrame, tables: ScoringTables, counts: np.ndarray) -> LogBilinear:
+    """Average of the models that the tasks fit on their parts of ``training``, all from the same beginning."""
+    model = untrained(counts)
+    width = model.near.shape[1]
+    names = _columns(width)
+    fitted = training.mapInArrow(_learn(tables, model, counts), "number int, n long, " + ", ".join(f"{name} float" for name in names))
+    means = [(F.sum(F.col(name) * F.col("n")) / F.sum("n")).cast("float").alias(name) for name in names]
+    found = fitted.groupBy("number").agg(*means).toArrow()
+    number = found.column("number").to_numpy()
+    rows = np.stack([found.column(name).to_numpy() for name in names], 1) if len(number) else np.zeros((0, 3 * width), np.float32)
+    word = number < len(counts)
+    for k, vectors in enumerate((model.near, model.far, model.target)):
+        vectors[number[word]] = rows[word, k * width : (k + 1) * width]
+    model.classes[number[~word] - len(counts)] = rows[~word, :width]
+    return model
+
+
+def _score(tables: ScoringTables, model: LogBilinear, total: int, distinct: int, other: float):
+    base = np.log10(total + distinct + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=1 << 20):
             codes, starts = _tokens(batch)
-            own, context = _classes(codes, starts, tables.class_words, tables.class_numbers)
-            place = np.minimum(np.searchsorted(tables.words, codes), len(tables.words) - 1)
-            held = tables.words[place] == codes
+            place, held = _find(tables, codes)
+            own = np.where(held, tables.numbers[place], 0)
             log_count = np.where(held, np.log10(tables.counts[place] + 1.0), 0.0)
-            model = tables.log_chance[context, own] + np.where(own == 0, log_count - other, 0.0)
-            sums = [np.add.reduceat(x, starts[:-1]) for x in (log_count - base, model, held.astype(np.int64))]
+            chance = log_chances(model, _contexts(own, starts)) / np.log(10) + np.where(own == 0, log_count - other, 0.0)
+            known = held & (tables.counts[place] > 0)
+            sums = [np.add.reduceat(x, starts[:-1]) for x in (log_count - base, chance, known.astype(np.int64))]
             rare = np.append(0, np.cumsum(~held))[starts]
             lists = pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(codes[~held].view(np.int64)))
             columns = [batch.column("id"), batch.column("held_out"), pa.array(np.diff(starts)), pa.array(sums[2]), pa.array(sums[0]), pa.array(sums[1]), lists]
@@ -152,26 +153,22 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     counts.write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    top = counts.orderBy((F.col("word") == int(_END)).desc(), F.desc("n"), "word").limit(FREQUENT).toArrow()
     words, n = top.column("word").to_numpy().view(U64), top.column("n").to_numpy()
+    if not len(words):
+        words, n = np.array([_END]), np.zeros(1, np.int64)
 
-    own = words[words != _END][: CLASSES - 2]
-    class_words, class_numbers = np.append(own, _END), np.append(np.arange(len(own)) + 2, 1)
-    order = np.argsort(class_words)
-    class_words, class_numbers = class_words[order], class_numbers[order]
-    cells = training.mapInArrow(_count_triples(class_words, class_numbers), "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    triples = np.zeros(CLASSES**3)
-    triples[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
-    log_chance = fit_log_bilinear(triples.reshape(-1, CLASSES)) / np.log(10)
-
-    in_class = np.isin(words, class_words)
-    other_total, other_distinct = size["total"] - int(n[in_class].sum()), size["distinct"] - int(in_class.sum())
+    # the text end comes first, then words by falling count
+    own = max(1, int((n[1:] >= LEAST_COUNT).sum()) + 1)
+    other_total, other_distinct = size["total"] - int(n[:own].sum()), max(0, size["distinct"] - own)
+    numbers = np.where(np.arange(len(words)) < own, np.arange(len(words)) + 1, 0)
     order = np.argsort(words)
-    held = (words[order], n[order]) if len(words) else (np.zeros(1, U64), np.zeros(1, np.int64))
-    tables = ScoringTables(class_words, class_numbers, log_chance, *held)
+    tables = ScoringTables(words[order], n[order], numbers[order])
+    model = fit_model(training, tables, np.append(other_total, n[:own]).astype(np.float64))
+    other = np.log10(other_total + other_distinct + 1)
     kind = texts.schema["id"].dataType.simpleString()
     schema = f"id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-    texts.mapInArrow(_score(tables, size["total"], size["distinct"], other_total, other_distinct), schema).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/scored")
+    texts.mapInArrow(_score(tables, model, size["total"], size["distinct"], other), schema).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
 
     rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
