@@ -1,8 +1,7 @@
 """Text scores from a log-bilinear language model and corpus word counts.
 
-The most frequent words have vectors of their own. Every task fits the vectors on one in four of its training
-texts by noise-contrastive estimation; Spark then averages them, weighted by how often each task met the
-word. All other words share one place in the model and are told apart by their counts over all training texts.
+The most frequent words have vectors of their own. Every task fits the vectors on all its training texts by
+noise-contrastive estimation; Spark then averages them, weighted by how often each task met the word. All other words share one place in the model and are told apart by their counts over all training texts.
 """
 
 from __future__ import annotations
@@ -22,10 +21,8 @@ from tidemark.session import new_run_dir
 #: Words whose counts every task holds; the others are looked up by a join.
 FREQUENT = 1 << 17
 #: Words that have vectors, at most, and how often they must occur in training.
-VECTORS = 1 << 14
+VECTORS = 1 << 15
 LEAST_COUNT = 20
-#: One in so many training texts is used to fit the vectors; word counts come from all of them.
-FIT_EVERY = 4
 _END = U64(1)
 _FLUSH = 2_000_000
 
@@ -73,21 +70,13 @@ def _contexts(own: np.ndarray, starts: np.ndarray) -> Contexts:
     return Contexts(own, one, two)
 
 
-def _every(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
-    """The first row and every ``step``-th one after it."""
-    seen = 0
-    for batch in batches:
-        yield batch.take(pa.array(np.arange(-seen % step, batch.num_rows, step)))
-        seen += batch.num_rows
-
-
 def _learn(tables: ScoringTables, model: LogBilinear, counts: np.ndarray):
     """Vectors after one pass over a task's texts: a row for each word it met, then one for each class."""
     width = model.near.shape[1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, met = Trainer(model, counts), np.zeros(len(counts), np.int64)
-        for batch in text_slices(_every(batches, FIT_EVERY), max_bytes=1 << 20):
+        for batch in text_slices(batches, max_bytes=1 << 20):
             codes, starts = _tokens(batch)
             place, held = _find(tables, codes)
             own = np.where(held, tables.numbers[place], 0)
