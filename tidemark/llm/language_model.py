@@ -21,7 +21,7 @@ from tidemark.session import new_run_dir
 #: Words whose counts every task holds; the others are looked up by a join.
 FREQUENT = 1 << 17
 #: Words that have vectors, at most, and how often they must occur in training.
-VECTORS = 1 << 15
+VECTORS = 1 << 14
 LEAST_COUNT = 20
 _END = U64(1)
 _FLUSH = 2_000_000
