@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import diff, duck_rows
 from tidemark.entities import Entity
-from tidemark.operators.capture import ContractError, build_log
+from tidemark.operators.capture import ContractError, build_log, log_candidates
 from tidemark.operators.history import IS_CURRENT, current_state, versions
 from tidemark.plans import compaction, erasure, load_jobs, privacy_jobs
 from tidemark.plans.loads import load_batch, load_or_refuse, read_log, read_silver, recover, serving_name
@@ -165,3 +165,30 @@ def test_masked_summary_counts_surnames(spark, odd_dir):
     got = {(r.country, r.customers, r.distinct_surnames) for r in privacy_jobs.masked_serving_summary(spark, odd_dir).collect()}
     plain = privacy_jobs.current_customers(spark, odd_dir).groupBy("country").agg(F.count("*").alias("n"), F.count_distinct("surname").alias("s"))
     assert got == {tuple(r) for r in plain.collect()}
+
+
+def moved_rows(df):
+    """Lines of the physical plan that deal rows out by key."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_candidates_and_log_meet_in_one_shuffle(spark):
+    log = log_candidates(things(spark, (1, "a", 2020, 6), (2, "x", 2020, 9)), THING)
+    later = things(spark, (1, "a", 2020, 12), (1, "b", 2020, 12), (2, "x", 2020, 6), (2, "x", 2020, 9), (3, "n", None, 12))
+    new = log_candidates(later, THING, log=log.localCheckpoint())
+    assert len(moved_rows(new)) == 1
+    # (2, x) was logged for 9 o'clock and turns out to have been there at 6
+    assert sorted((r.K, r.V, r["_ingested_at"].hour) for r in new.collect()) == [(1, "b", 12), (2, "x", 6), (3, "n", 12)]
+
+
+def test_fingerprints_are_stored_only_for_erased_rows(spark):
+    store = load_jobs.open_store(spark, "test-digests")
+    first = things(spark, (1, "a", 2020, 6), (2, "b", 2020, 6))
+    load_batch(store, THING, first)
+    want = {(r.K, r["_dedup_hash"]) for r in build_log(first, THING).collect()}
+    assert {r["_dedup_hash"] for r in store.read("log", THING.table).collect()} == {None}
+    erasure.erase(store, THING, spark.createDataFrame([(1,)], "K bigint"))
+    assert {r.K for r in store.read("log", THING.table).where("_dedup_hash is not null").collect()} == {1}
+    assert {(r.K, r["_dedup_hash"]) for r in read_log(store, THING).collect()} == want
+    assert load_batch(store, THING, things(spark, (1, "a", 2020, 12), (2, "b", 2020, 12))).logged_rows == 0

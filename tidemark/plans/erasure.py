@@ -16,13 +16,14 @@ from tidemark.entities import CUSTOMERS, Entity
 from tidemark.operators.history import IS_CURRENT, VALID_FROM
 from tidemark.plans.duck_sql import versions_sql
 from tidemark.plans.load_jobs import open_store
-from tidemark.plans.loads import apply_deliveries, load_batch, read_silver, serving_name, update_silver
+from tidemark.plans.loads import apply_deliveries, blanked, load_batch, read_silver, serving_name, update_silver
 from tidemark.sources.snapshots import delivery, delivery_times, read_entity
 from tidemark.sources.tables import LayerStore, folder_number
 
 
-def blank_rows(store: LayerStore, layer: str, table: str, keys: DataFrame, columns: Sequence[str], partition_by: Sequence[str], **facts) -> None:
+def blank_rows(store: LayerStore, layer: str, entity: Entity, keys: DataFrame, columns: Sequence[str], partition_by: Sequence[str], **facts) -> None:
     """Set ``columns`` to NULL in rows with one of ``keys``, rewriting only the writes that hold such rows."""
+    table = entity.table
     state = store.state(layer, table)
     if state is None:
         return
@@ -30,9 +31,8 @@ def blank_rows(store: LayerStore, layer: str, table: str, keys: DataFrame, colum
     # at most one number per load
     held = {r[0] for r in rows.join(keys, keys.columns, "left_semi").select("_write").distinct().collect()}
     marked = rows.where(F.col("_write").isin(list(held))).join(keys.withColumn("_gone", F.lit(True)), keys.columns, "left")
-    blanked = [F.when(F.col("_gone").isNull(), F.col(c)).alias(c) if c in columns else F.col(f"`{c}`") for c in state.schema.names]
     kept = {k: v for k, v in state.facts.items() if k != "rows"}
-    store.amend(marked.select(*blanked), layer, table, partition_by, lambda folder: folder_number(folder) in held, {**kept, **facts})
+    store.amend(blanked(marked, state.schema.names, columns, entity), layer, table, partition_by, lambda folder: folder_number(folder) in held, {**kept, **facts})
 
 
 def erase(store: LayerStore, entity: Entity, keys: DataFrame) -> list[str]:
@@ -48,15 +48,15 @@ def erase(store: LayerStore, entity: Entity, keys: DataFrame) -> list[str]:
         return []
     gone = gone.distinct()
     for layer in ("landing", "quarantine", "log"):
-        blank_rows(store, layer, entity.table, gone, entity.pii, ())
+        blank_rows(store, layer, entity, gone, entity.pii, ())
     clean = gone.toDF(*entity.clean_key)
     columns = [entity.clean_name(c) for c in entity.pii]
     published = store.state("gold", entity.table)
     log = store.state("log", entity.table).number
     partition = [entity.partition[0]] if entity.partition else []
-    blank_rows(store, "silver", entity.table, clean, columns, [IS_CURRENT] if entity.policy == "history" else partition, log=log)
+    blank_rows(store, "silver", entity, clean, columns, [IS_CURRENT] if entity.policy == "history" else partition, log=log)
     if published:
-        blank_rows(store, "gold", entity.table, clean, columns, partition if entity.publish_partition else (), log=log)
+        blank_rows(store, "gold", entity, clean, columns, partition if entity.publish_partition else (), log=log)
         store.republish_view(serving_name(entity), "gold", entity.table)
     return [path for layer in ("landing", "quarantine", "log", "silver", "gold") for path in store.purge(layer, entity.table)]
 
