@@ -21,6 +21,18 @@ def test_page_text(spark):
     assert set(got) == {1, 2, 3, 4, 5}
 
 
+def test_text_that_all_pages_of_a_host_share_is_not_main_text(spark):
+    # made-up pages without any marked article or menu
+    page = "<body><div>Home | About us</div><p>Story {0} begins here.</p><p>It has its own end {0}.</p><div>All rights reserved</div></body>"
+    rows = [(i, "http://plain.example/", page.format(i)) for i in range(4)]
+    rows += [(i, "http://copies.example/", f"<body><p>One long text that was copied.</p><p>{i}</p></body>") for i in range(4, 8)]
+    rows += [(i, "http://marked.example/", f"<article><p>Good morning!</p><p>This is the news of day {i}.</p></article>") for i in range(8, 12)]
+    got = {r.page_id: r.text for r in page_wrappers.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[2] == "Story 2 begins here.\n\nIt has its own end 2."
+    assert got[5] == "One long text that was copied.\n\n5"
+    assert got[9] == "Good morning!\n\nThis is the news of day 9."
+
+
 def test_embedding_links(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 24))
