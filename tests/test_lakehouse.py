@@ -1,5 +1,6 @@
 """The stored layers: failed writes, drifted deliveries, lasting views, recovery, erasure and compaction."""
 
+import hashlib
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -192,3 +193,21 @@ def test_fingerprints_are_stored_only_for_erased_rows(spark):
     assert {r.K for r in store.read("log", THING.table).where("_dedup_hash is not null").collect()} == {1}
     assert {(r.K, r["_dedup_hash"]) for r in read_log(store, THING).collect()} == want
     assert load_batch(store, THING, things(spark, (1, "a", 2020, 12), (2, "b", 2020, 12))).logged_rows == 0
+
+
+@pytest.mark.parametrize("entity", [THING, DATED])
+def test_log_notes_sole_rows_and_landing_keeps_one_delivery(spark, entity):
+    store = load_jobs.open_store(spark, "test-sole")
+    load_batch(store, entity, things(spark, (1, "a", 2020, 9), (2, "b", 2020, 9), (3, "c", 2020, 9), (3, "d", 2020, 9)))
+    load_batch(store, entity, things(spark, (1, "a", 2020, 12), (2, "x", 2021, 12), (4, "n", 2021, 12)))
+    load_batch(store, entity, things(spark, (1, "a", 2020, 6), (5, "o", 2020, 6)))
+    noted = {(r.K, r.V, r._ingested_at.hour): r._sole for r in store.read("log", entity.table).collect()}
+    assert {row for row, sole in noted.items() if sole} == {(1, "a", 9), (2, "b", 9), (4, "n", 12)}
+    assert len(noted) == 8
+    assert len(list(Path(store.path("landing", entity.table).removeprefix("file:")).glob("g=*"))) == 1
+    current = read_silver(store, entity).where(IS_CURRENT if entity is THING else "true")
+    assert sorted((r.k, r.v) for r in current.collect()) == [(1, "a"), (2, "x"), (3, max("cd", key=lambda v: _digest(3, v))), (4, "n"), (5, "o")]
+
+
+def _digest(key, value):
+    return hashlib.sha256(f"{key}||{value}||2020-05-01".encode()).hexdigest()
