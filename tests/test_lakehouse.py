@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.oracle import diff, duck_rows
 from tidemark.entities import Entity
+from tidemark.operators import capture
 from tidemark.operators.capture import ContractError, build_log, log_candidates
 from tidemark.operators.history import IS_CURRENT, current_state, versions
-from tidemark.plans import compaction, erasure, load_jobs, privacy_jobs
+from tidemark.plans import common, compaction, erasure, load_jobs, privacy_jobs
 from tidemark.plans.loads import load_batch, load_or_refuse, read_log, read_silver, recover, serving_name
 from tidemark.sources.tables import AppendOnlyError
 
@@ -183,6 +184,12 @@ def test_candidates_and_log_meet_in_one_shuffle(spark):
     assert sorted((r.K, r.V, r["_ingested_at"].hour) for r in new.collect()) == [(1, "b", 12), (2, "x", 6), (3, "n", 12)]
 
 
+def test_more_rows_go_to_more_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(capture, "TASK_ROWS", 2)
+    things(spark, *[(k, "a", 2020, 6) for k in range(60)]).write.parquet(f"{tmp_path}/thing_snaps.parquet")
+    assert common.entity_versions(spark, str(tmp_path), THING).rdd.getNumPartitions() == 30
+
+
 def test_fingerprints_are_stored_only_for_erased_rows(spark):
     store = load_jobs.open_store(spark, "test-digests")
     first = things(spark, (1, "a", 2020, 6), (2, "b", 2020, 6))

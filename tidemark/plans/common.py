@@ -23,7 +23,8 @@ def accepted_rows(spark: SparkSession, base_dir: str, entity: Entity) -> DataFra
 
 def entity_log(spark: SparkSession, base_dir: str, entity: Entity) -> DataFrame:
     """The append-only log all deliveries produce (history comparison mode)."""
-    return log_candidates(accepted(read_entity(spark, base_dir, entity), entity), entity)
+    rows = read_entity(spark, base_dir, entity)
+    return log_candidates(accepted(rows, entity), entity, count=rows.count())
 
 
 def entity_versions(spark: SparkSession, base_dir: str, entity: Entity) -> DataFrame:
