@@ -190,6 +190,13 @@ def test_more_rows_go_to_more_tasks(spark, monkeypatch, tmp_path):
     assert common.entity_versions(spark, str(tmp_path), THING).rdd.getNumPartitions() == 30
 
 
+def test_partitioned_writes_do_not_sort(spark):
+    store = load_jobs.open_store(spark, "test-open-files")
+    store.replace(things(spark, (1, "a", 2020, 6), (2, "b", 2021, 6), (3, "c", 2020, 6)).withColumn("year", F.year("D")), "gold", "dated", ["year"])
+    assert len(store.state("gold", "dated").folders) == 2
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 0
+
+
 def test_fingerprints_are_stored_only_for_erased_rows(spark):
     store = load_jobs.open_store(spark, "test-digests")
     first = things(spark, (1, "a", 2020, 6), (2, "b", 2020, 6))
