@@ -50,11 +50,8 @@ def start_snapshot_stream(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            load_batch(store, entity, batch, on_reject="quarantine")
-        finally:
-            batch.unpersist()
+        # read once, when it lands
+        load_batch(store, entity, batch, on_reject="quarantine")
         after_batch()
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
