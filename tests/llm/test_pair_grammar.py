@@ -40,6 +40,18 @@ def test_ids_of_odd_texts_equal_the_tokenizer():
     assert ids.tolist() == [i for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False) for i in [*e.ids, 0]]
 
 
+def test_ids_stay_the_same_once_spans_are_known():
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
+    if not os.path.exists(path):
+        pytest.skip("TOKENIZER_DIR names no folder with tokenizer files")
+    encoder = token_files.SpanEncoder(path)
+    # made-up texts; later batches mix known and new words
+    batches = [["one two", "two, one"], ["three one two", "", "two"], ["one two", "four three"]]
+    for texts in batches:
+        ids, _ = encoder.encode(*flat_bytes(pa.array(texts)), 0)
+        assert ids.tolist() == [i for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False) for i in [*e.ids, 0]]
+
+
 def test_sketch_distance_never_exceeds_the_difference():
     rng = np.random.default_rng(8)
     for _ in range(200):

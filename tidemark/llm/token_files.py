@@ -94,21 +94,25 @@ class SpanEncoder:
     def _encode_by_spans(self, flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and where each text begins and the last one ends among them."""
         starts = self._starts(flat, offsets)
-        codes = span_codes(flat, starts)
-        order = np.argsort(codes)
-        codes = codes[order]
-        edge = run_starts(codes)
+        distinct = pc.dictionary_encode(pa.array(span_codes(flat, starts)))
+        keys = distinct.dictionary.to_numpy()
+        order = np.argsort(keys)
+        rank = np.empty(len(keys), np.int64)
+        rank[order] = np.arange(len(keys))
+        which, keys = rank[distinct.indices.to_numpy()], keys[order]
         if len(self.codes) > _KNOWN_SPANS:
             self._forget()
-        keys = codes[edge]
         at = np.searchsorted(self.codes, keys)
         known = np.append(self.codes, np.uint64(0))[at] == keys
         known &= at < len(self.codes)
         slots = np.append(self.slots, 0)[at]
         new = np.flatnonzero(~known)
         if len(new):
-            first = order[edge[new]]
-            begin, end = starts[first], np.append(starts[1:], len(flat))[first]
+            # any place where the span stands will do
+            place = np.empty(len(keys), np.int64)
+            place[which] = np.arange(len(which))
+            found_at = place[new]
+            begin, end = starts[found_at], np.append(starts[1:], len(flat))[found_at]
             # after a character that is surely no white space, a span that begins with white space can be joined
             alone = ~_SPACE[flat[begin]] | _SPACE[flat[end - 1]] | (flat[end - 1] >= 128)
             by_kind = np.argsort(alone, kind="stable")
@@ -118,8 +122,7 @@ class SpanEncoder:
             ordered = np.argsort(merged, kind="stable")
             self.codes, self.slots = merged[ordered], np.append(self.slots, slots[new])[ordered]
             self.ids, self.lengths = np.append(self.ids, found), np.append(self.lengths, lengths)
-        slot = np.empty(len(codes), np.int64)
-        slot[order] = np.repeat(slots, np.diff(edge, append=len(codes)))
+        slot = slots[which]
         length, begin = self.lengths[slot], (np.cumsum(self.lengths) - self.lengths)[slot]
         done = np.append(0, np.cumsum(length))
         ids = self.ids[np.repeat(begin - done[:-1], length) + np.arange(done[-1])]
@@ -165,21 +168,23 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
     seq, rules, spans, symbols = ids.astype(np.int64), [np.zeros((0, 2), np.int64)], np.ones(first_symbol, np.int64), first_symbol
     at = np.arange(len(seq) - 1)
     while len(at):
-        ordered, order = _sorted_with_places((seq[at] << 32) | seq[at + 1], symbols)
+        ordered, order = _sorted_with_places(seq[at], seq[at + 1], symbols)
         edge = run_starts(ordered)
         uses = np.diff(edge, append=len(ordered))
         often = uses >= LEAST
-        pair, uses = ordered[edge[often]], uses[often]
+        first = order[edge[often]]
+        pair = np.stack([seq[at[first]], seq[at[first] + 1]], 1)
         number = np.full(len(at), -1)
-        number[order[np.repeat(often, np.diff(edge, append=len(ordered)))]] = np.repeat(np.arange(len(pair)), uses)
-        at, number = at[number >= 0], number[number >= 0]
+        number[order[np.repeat(often, uses)]] = np.repeat(np.arange(len(pair)), uses[often])
+        uses, frequent = uses[often], np.flatnonzero(number >= 0)
+        at, number = at[frequent], number[frequent]
         take = _apart(at, uses[number])
         kept = np.bincount(number[take], minlength=len(pair)) >= LEAST // 2
         if not kept.any():
             break
         take &= kept[number]
         name = np.cumsum(kept) - 1 + symbols
-        pair = np.stack([pair[kept] >> 32, pair[kept] & 0xFFFFFFFF], 1)
+        pair = pair[kept]
         rules.append(pair)
         spans = np.append(spans, spans[pair].sum(1))
         symbols += len(pair)
@@ -198,38 +203,45 @@ def compress(ids: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray
     return seq, np.concatenate(rules), spans[first_symbol:]
 
 
-def _sorted_with_places(pairs: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs in order and where each stood. Sorting numbers that hold both is several times as fast as an argsort."""
-    width, room = int(symbols).bit_length(), len(pairs).bit_length()
+def _sorted_with_places(left: np.ndarray, right: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the pairs in order and where each stood. Sorting numbers that hold both is several times as fast as an argsort."""
+    width, room = int(symbols).bit_length(), len(left).bit_length()
+    pairs = left << width | right
     if 2 * width + room > 63:
         order = np.argsort(pairs)
         return pairs[order], order
-    both = np.sort(((pairs >> 32 << width | pairs & 0xFFFFFFFF) << room) | np.arange(len(pairs)))
-    found = both >> room
-    return found >> width << 32 | found & ((1 << width) - 1), both & ((1 << room) - 1)
+    both = np.sort(pairs << room | np.arange(len(pairs)))
+    return both >> room, both & ((1 << room) - 1)
 
 
 def _apart(at: np.ndarray, gain: np.ndarray) -> np.ndarray:
     """Which pairs to replace so that none overlap: the one that gains more, every other one among equals."""
-    beside = np.diff(at) == 1
+    beside = at[1:] - at[:-1] == 1
+    before, after = beside & (gain[:-1] > gain[1:]), beside & (gain[:-1] < gain[1:])
     free = np.ones(len(at), bool)
-    free[1:] &= ~beside | (gain[:-1] <= gain[1:])
-    free[:-1] &= ~beside | (gain[1:] <= gain[:-1])
-    first = free.copy()
-    first[1:] &= ~(beside & free[:-1] & (gain[1:] == gain[:-1]))
-    place = np.arange(len(at))
-    return free & ((place - np.maximum.accumulate(np.where(first, place, 0))) % 2 == 0)
+    free[1:] &= ~before
+    free[:-1] &= ~after
+    # pairs that follow an equal one
+    equal = np.flatnonzero(free[1:] & free[:-1] & beside & ~before & ~after) + 1
+    heads = run_starts(equal - np.arange(len(equal)))
+    nth = np.arange(len(equal)) - np.repeat(heads, np.diff(heads, append=len(equal)))
+    free[equal[nth % 2 == 0]] = False
+    return free
 
 
 def expand(symbols: np.ndarray, first_symbol: int, rules: np.ndarray) -> np.ndarray:
     """The ids that the symbols stand for."""
-    while (inner := symbols >= first_symbol).any():
-        out = np.repeat(symbols, inner + 1)
-        at = np.flatnonzero(inner) + np.arange(int(inner.sum()))
-        pair = rules[symbols[inner] - first_symbol]
-        out[at], out[at + 1] = pair[:, 0], pair[:, 1]
-        symbols = out
-    return symbols
+    size = np.ones(first_symbol + len(rules), np.int64)
+    while (size[first_symbol:] != (longer := size[rules].sum(1))).any():
+        size[first_symbol:] = longer
+    ends = np.cumsum(size[symbols])
+    out, begin = np.empty(ends[-1] if len(ends) else 0, np.int64), ends - size[symbols]
+    while len(symbols):
+        inner = symbols >= first_symbol
+        out[begin[~inner]] = symbols[~inner]
+        pair, begin = rules[symbols[inner] - first_symbol], begin[inner]
+        symbols, begin = pair.T.ravel(), np.concatenate([begin, begin + size[pair[:, 0]]])
+    return out
 
 
 def decode_range(start: int, stop: int, first_symbol: int, rules: np.ndarray, spans: np.ndarray, symbols: np.ndarray) -> np.ndarray:
